@@ -53,3 +53,11 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def source_key(folder: str) -> str:
+    """Short stable name for an input folder, so that state kept for one
+    input (load logs, stream checkpoints) is never reused for another."""
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]

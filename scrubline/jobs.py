@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from scrubline import storage
 from scrubline.functions.dates import parse_iso_date
-from scrubline.operators import landing, quality, reports
+from scrubline.operators import approx, fences, landing, models, quality, reports
+from scrubline.operators import inject as faults
 from scrubline.operators import missing as mv
 from scrubline.operators.casting import enforce_types as cast_columns
 from scrubline.operators.dedup import dedup_keep_first as keep_first
 from scrubline.operators.derive import derive_calendar as add_calendar
 from scrubline.operators.derive import derive_net_revenue as add_net_revenue
+from scrubline.operators.derive import net_revenue as net_revenue_of
 from scrubline.operators.outliers import iqr_fence, remove_outliers
 from scrubline.operators.parsing import parse_dates as parse_date_column
 from scrubline.operators.standardise import standardise_text as standardise_labels
 from scrubline.plans import publish, resume
+from scrubline.plans.generate import RAW_COLUMNS, dirty_sales
 from scrubline.plans.recipe import LABEL_COLUMNS, MISSING_PLAN, clean_columns, clean_sales_session
 from scrubline.sources import csv_lines
 from scrubline.sources.tables import landed_orders, read_table
@@ -367,3 +370,116 @@ def sales_report_run(spark: SparkSession, folder: str) -> DataFrame:
                 ("clean_sales_quality_summary", spark.read.parquet(paths["quality_summary"]).count())]
     manifest += publish.publish_reports(spark, clean, storage.output_path(spark, "sales_report", "reports"))
     return spark.createDataFrame(manifest, publish.MANIFEST_SCHEMA)
+
+
+# -- seeded fault injection --------------------------------------------------------
+
+
+SEED = 42
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_history")
+
+
+def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    df = _history(spark, folder)
+    n = df.count()
+    return faults.inject_nulls(df, SEED, exact={"date": n // 30}, rates={"customer_rating": 0.1})
+
+
+def inject_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    df = _history(spark, folder)
+    return faults.inject_sentinels(df, SEED, "revenue", (8 * df.count()) // 300)
+
+
+def inject_label_noise(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.inject_label_noise(_history(spark, folder), SEED, LABEL_COLUMNS,
+                                     nullable=("status", "sales_rep"))
+
+
+def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    df = _history(spark, folder)
+    out = faults.inject_duplicates(df, SEED, df.count() // 20)
+    return out.withColumn("net_revenue", F.when(F.col("copy"), net_revenue_of())
+                                          .otherwise(F.col("net_revenue")))
+
+
+def generate_dirty_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty raw sales from the published history, written as CSV and read back."""
+    raw = dirty_sales(_history(spark, folder), SEED).select(*RAW_COLUMNS)
+    path = storage.output_path(spark, "generated", "dirty_sales_csv")
+    publish.write_csv(raw, path)
+    return publish.read_csv(spark, path, raw.schema)
+
+
+# -- approximate statistics, fences and models ---------------------------------------
+
+def approx_revenue_median(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_median(landed_orders(spark, folder), "revenue", rank_error=0.01)
+
+
+def approx_outlier_fence(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_fence(landed_orders(spark, folder), "revenue", rank_error=0.001)
+
+
+def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.distinct_per_month(landed_orders(spark, folder))
+
+
+def approx_top_reps(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.frequent_values(landed_orders(spark, folder), "sales_rep", 0.01)
+
+
+def _before_outliers(spark: SparkSession, folder: str, fills: bool = True):
+    """A cleaning session stopped before its outlier step (after dedup,
+    labels, dates and the date drop, plus the fills when ``fills``)."""
+    from scrubline.plans.cleaner import Cleaner
+    from scrubline.plans.recipe import CLEAN_COLUMNS
+
+    lines = landed_orders(spark, folder)
+    cleaner = Cleaner(lines, carry=[c for c in lines.columns if c not in CLEAN_COLUMNS])
+    cleaner.remove_duplicates("order_id").standardise_text(LABEL_COLUMNS).parse_dates("date")
+    cleaner.handle_missing(MISSING_PLAN if fills else {"date": "drop"})
+    return cleaner
+
+
+def outliers_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    cleaner = _before_outliers(spark, folder)
+    try:
+        return fences.fences_by_group(cleaner.df, "product", "revenue").checkpoint(eager=True)
+    finally:
+        cleaner.close()
+
+
+def outliers_iqr_until_stable(spark: SparkSession, folder: str) -> DataFrame:
+    cleaner = _before_outliers(spark, folder)
+    try:
+        passes = fences.fence_until_stable(cleaner.df, "revenue")
+    finally:
+        cleaner.close()
+    return spark.createDataFrame(
+        [(p["pass"], p["q1"], p["q3"], p["lower"], p["upper"], p["removed"], p["remaining"]) for p in passes],
+        "pass int, q1 double, q3 double, lower double, upper double, removed bigint, remaining bigint")
+
+
+def learned_revenue_fill(spark: SparkSession, folder: str) -> DataFrame:
+    cleaner = _before_outliers(spark, folder, fills=False)
+    try:
+        return models.learned_revenue_fill(cleaner.df).checkpoint(eager=True)
+    finally:
+        cleaner.close()
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_monthly(clean_orders(spark, folder), "region", horizon=3)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the published history; score the first landed line of each order."""
+    model = models.train_cancellation(_history(spark, folder))
+    orders = standardise_labels(keep_first(landed_orders(spark, folder), "order_id"), LABEL_COLUMNS)
+    scored = models.score_cancellation(model, orders.where(F.col("order_id").isNotNull()))
+    return scored.select("order_id", "region", "product", "sales_rep",
+                         F.round("cancel_probability", 6).alias("cancel_probability"),
+                         (F.col("prediction") == 1.0).alias("predicted_cancelled"))

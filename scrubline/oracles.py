@@ -1,7 +1,32 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each entry is a complete query over views named after the landed tables.
-Tests run them in DuckDB and compare with the Spark jobs.
+Each statement lives in a ``.sql`` file beside the code of its job and
+reads views named after the landed tables. Statements about reports read
+a view ``clean_sales``; ``with_clean`` prefixes them with the recipe's own
+statement so that they run over the landed lines alone.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from importlib import resources
+
+LANDED = ("dedup_keep_first", "parse_dates", "missing_drop", "missing_mode", "missing_literal",
+          "derive_net_revenue", "null_profile", "duplicate_count", "date_coercion_count")
+OVER_CLEAN = ("revenue_by_region", "monthly_revenue", "status_distribution", "regional_summary",
+              "monthly_trend", "top_reps", "product_month_matrix")
+
+
+def statement(package: str, name: str) -> str:
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
+
+
+def with_clean(report_sql: str) -> str:
+    clean = statement("scrubline.plans", "clean_sales")
+    return f"WITH clean_sales AS (\n{clean}\n)\n{report_sql}"
+
+
+def oracle_sql() -> dict[str, str]:
+    out = {"clean_sales": statement("scrubline.plans", "clean_sales")}
+    out.update({n: statement("scrubline.operators", n) for n in LANDED})
+    out.update({n: with_clean(statement("scrubline.operators", n)) for n in OVER_CLEAN})
+    return out

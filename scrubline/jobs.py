@@ -35,27 +35,29 @@ from scrubline.sources.tables import landed_orders, read_table
 
 # -- the cleaning run ---------------------------------------------------------
 
-def clean_run(spark: SparkSession, folder: str, lines: DataFrame | None = None):
-    """Run the recipe and return (clean rows, audit, summary) as DataFrames.
+def clean_run(spark: SparkSession, folder: str, lines: DataFrame | None = None,
+              with_audit: bool = True):
+    """Run the recipe and return (clean rows, audit, summary, session).
 
     The clean rows are checkpointed into the session's checkpoint folder,
     which cuts their lineage, so the session's caches can be released before
-    the caller uses them.
+    the caller uses them. ``with_audit=False`` skips the audit and summary
+    (returned as None), which saves the summary's passes over the input.
     """
     storage.checkpoint_dir(spark)
     lines = lines if lines is not None else landed_orders(spark, folder)
     cleaner = clean_sales_session(lines)
     try:
         clean = clean_columns(cleaner.clean_frame()).checkpoint(eager=True)
-        audit = cleaner.audit_frame()
-        summary = cleaner.summary_frame()
+        audit = cleaner.audit_frame() if with_audit else None
+        summary = cleaner.summary_frame() if with_audit else None
     finally:
         cleaner.close()
     return clean, audit, summary, cleaner
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_run(spark, folder)[0]
+    return clean_run(spark, folder, with_audit=False)[0]
 
 
 def publish_clean_run(spark: SparkSession, folder: str, name: str = "clean_sales",
@@ -282,7 +284,7 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the recipe removed, with its reason, written as a quarantine table."""
     rows = landed_orders(spark, folder)
-    _, _, _, cleaner = clean_run(spark, folder, rows)
+    _, _, _, cleaner = clean_run(spark, folder, rows, with_audit=False)
     fill = cleaner.stats.get("fills", {}).get("revenue")
     fence = cleaner.stats["fences"]["revenue"]
     path = storage.output_path(spark, "clean_sales", "rejects")

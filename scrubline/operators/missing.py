@@ -48,19 +48,21 @@ def mean_fill_value(df: DataFrame, column: str) -> float | None:
     return None if m is None else py_r2(m)
 
 
-def median_fill_value(df: DataFrame, column: str) -> float | None:
-    return exact_median(df, column)[0]
+def median_fill_value(df: DataFrame, column: str, present: int | None = None) -> float | None:
+    return exact_median(df, column, present)[0]
 
 
 def mode_fill_value(df: DataFrame, column: str):
     return commonest(df, column)
 
 
-def fill_value(df: DataFrame, column: str, method: Any):
+def fill_value(df: DataFrame, column: str, method: Any, present: int | None = None):
+    """The value a method fills with; ``present`` is the known count of
+    non-missing values, if any."""
     if method == "mean":
         return mean_fill_value(df, column)
     if method == "median":
-        return median_fill_value(df, column)
+        return median_fill_value(df, column, present)
     if method == "mode":
         return mode_fill_value(df, column)
     return method

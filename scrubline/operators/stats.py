@@ -116,10 +116,14 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     return [_lerp(found[lo], found[hi], t) for lo, hi, t in spots], n
 
 
-def exact_median(df: DataFrame, column: str) -> tuple[float | None, int]:
-    """Middle value, or the mean of the two middle values; and the count."""
+def exact_median(df: DataFrame, column: str, n: int | None = None) -> tuple[float | None, int]:
+    """Middle value, or the mean of the two middle values; and the count.
+
+    ``n``, when the caller already knows the number of non-missing values,
+    saves a counting pass.
+    """
     values = numeric_values(df, column)
-    n = values.count()
+    n = values.count() if n is None else n
     if n == 0:
         return None, 0
     lo, hi = (n - 1) // 2, n // 2

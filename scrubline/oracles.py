@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) of what some jobs return.
 
 Each statement lives in a ``.sql`` file beside the code of its job and
 reads views named after the landed tables. Statements about reports read

@@ -17,11 +17,8 @@ from scrubline.functions.numeric import col
 # Leading or trailing Unicode white space, plus U+001C..U+001F.
 STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
-# A zero-width split point right after any character that has no case.
-WORD_START = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
-
-# Values that plain initcap already title-cases the way Python does.
-ASCII_WORDS = r"^[A-Za-z ]*\z"
+# An uncased character other than the space (digit, punctuation, other white space, ...).
+UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ])"
 
 
 def strip_unicode(c: Column | str) -> Column:
@@ -32,13 +29,15 @@ def title_case(c: Column | str) -> Column:
     """Upper-case each letter that starts the value or follows an uncased
     character, lower-case every other letter.
 
-    ASCII letters and spaces take the fast, code-generated ``initcap``; other
-    values are split after each uncased character and each piece is
-    capitalised on its own.
+    ``initcap`` starts words only after a space, so a space is first
+    inserted after every other uncased character, ``initcap`` runs, and
+    exactly those inserted spaces are removed again (each uncased
+    character loses the one space that follows it). Both patterns are
+    literals, compiled once per task, and the whole expression is
+    code-generated.
     """
-    c = col(c)
-    general = F.array_join(F.transform(F.split(c, WORD_START), F.initcap), "")
-    return F.when(c.rlike(ASCII_WORDS), F.initcap(c)).otherwise(general)
+    spaced = F.regexp_replace(col(c), UNCASED, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), UNCASED + " ", "$1")
 
 
 def standardise_label(c: Column | str) -> Column:

@@ -19,7 +19,21 @@ LABEL_COLUMNS = ("region", "product", "status", "sales_rep")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table, spread over at least the session's default parallelism.
+
+    A table stored as a few large row groups scans in as few tasks, which
+    would leave every narrow step after the scan (regular expressions,
+    parsing) on one core. Only then are its rows dealt round-robin over the
+    cores; a large table already scans in many splits and is left alone.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    try:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+    except Exception:
+        pass
+    return df
 
 
 def landed_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ table; Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landing order of order lines: file load time, then file, then line.
 LANDING_ORDER = ("loaded_at", "src_file", "src_line")
@@ -23,14 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A table stored as a few large row groups scans in as few tasks, which
     would leave every narrow step after the scan (regular expressions,
-    parsing) on one core. Only then are its rows dealt round-robin over the
-    cores; a large table already scans in many splits and is left alone.
+    parsing) on one core. Only then are its rows spread over the cores by a
+    hash of all their columns (deterministic, and unlike round-robin it needs
+    no sort); a large table already scans in many splits and is left alone.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     try:
         want = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
+            df = df.repartition(want, F.xxhash64(*[F.col(c) for c in df.columns]))
     except Exception:
         pass
     return df

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from importlib import resources
 
-LANDED = ("dedup_keep_first", "parse_dates", "missing_drop", "missing_mode", "missing_literal",
-          "derive_net_revenue", "null_profile", "duplicate_count", "date_coercion_count")
-OVER_CLEAN = ("revenue_by_region", "monthly_revenue", "status_distribution", "regional_summary",
-              "monthly_trend", "top_reps", "product_month_matrix")
+LANDED = ("dedup_keep_first", "standardise_text", "parse_dates", "missing_drop", "missing_mean",
+          "missing_median", "missing_mode", "missing_literal", "outliers_iqr", "outliers_bounds",
+          "derive_calendar", "derive_net_revenue", "null_profile", "duplicate_count", "text_change_count",
+          "date_coercion_count", "label_spelling_variants", "late_arrival_report", "resent_history_orders",
+          "landed_file_validation", "file_quality_scorecard")
+OVER_CLEAN = ("revenue_by_region", "monthly_revenue", "product_mix", "status_distribution",
+              "regional_summary", "regional_totals", "product_performance", "monthly_trend", "top_reps",
+              "top_group", "display_headers", "quarterly_rep_leaderboard", "product_month_matrix",
+              "region_status_crosstab", "yearly_region_growth")
 
 
 def statement(package: str, name: str) -> str:
@@ -21,8 +26,13 @@ def statement(package: str, name: str) -> str:
 
 
 def with_clean(report_sql: str) -> str:
+    """Prefix a statement with the recipe as a ``clean_sales`` common table."""
     clean = statement("scrubline.plans", "clean_sales")
-    return f"WITH clean_sales AS (\n{clean}\n)\n{report_sql}"
+    head = f"WITH clean_sales AS (\n{clean}\n)"
+    body = report_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
 
 
 def oracle_sql() -> dict[str, str]:

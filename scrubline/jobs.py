@@ -45,7 +45,7 @@ def clean_run(spark: SparkSession, folder: str, lines: DataFrame | None = None,
     (returned as None), which saves the summary's passes over the input.
     """
     storage.checkpoint_dir(spark)
-    lines = lines if lines is not None else landed_orders(spark, folder)
+    lines = lines if lines is not None else landed_orders(spark, folder, spread=False)
     cleaner = clean_sales_session(lines)
     try:
         clean = clean_columns(cleaner.clean_frame()).checkpoint(eager=True)
@@ -283,7 +283,7 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the recipe removed, with its reason, written as a quarantine table."""
-    rows = landed_orders(spark, folder)
+    rows = landed_orders(spark, folder, spread=False)
     _, _, _, cleaner = clean_run(spark, folder, rows, with_audit=False)
     fill = cleaner.stats.get("fills", {}).get("revenue")
     fence = cleaner.stats["fences"]["revenue"]
@@ -439,7 +439,7 @@ def _before_outliers(spark: SparkSession, folder: str, fills: bool = True):
     from scrubline.plans.cleaner import Cleaner
     from scrubline.plans.recipe import CLEAN_COLUMNS
 
-    lines = landed_orders(spark, folder)
+    lines = landed_orders(spark, folder, spread=False)
     cleaner = Cleaner(lines, carry=[c for c in lines.columns if c not in CLEAN_COLUMNS])
     cleaner.remove_duplicates("order_id").standardise_text(LABEL_COLUMNS).parse_dates("date")
     cleaner.handle_missing(MISSING_PLAN if fills else {"date": "drop"})

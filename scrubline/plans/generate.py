@@ -60,6 +60,9 @@ def dirty_sales(clean: DataFrame, seed: int = 42) -> DataFrame:
     picked = pick_exactly(base, n // 20, seed, "resend", keys)
     donors = donor_values(base, seed, REDRAWN, keys)
     copies = redraw(faulty.where(picked), donors, seed, REDRAWN, keys)
-    copies = noisy_labels(copies, seed, [F.col("order_id"), F.lit(1)])
+    copy_keys = [F.col("order_id"), F.lit(1)]
+    copies = noisy_labels(copies, seed, copy_keys).withColumn(
+        "customer_rating",
+        F.when(uniform(seed, "null-rate:customer_rating", copy_keys) >= F.lit(0.1), F.col("customer_rating")))
     return (originals.select(*RAW_COLUMNS, F.lit(False).alias("_copy"))
                      .unionByName(copies.select(*RAW_COLUMNS, F.lit(True).alias("_copy"))))

@@ -19,7 +19,7 @@ ORDER_COLUMNS = (
 LABEL_COLUMNS = ("region", "product", "status", "sales_rep")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table, spread over at least the session's default parallelism.
 
     A table stored as a few large row groups scans in as few tasks, which
@@ -29,6 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     no sort); a large table already scans in many splits and is left alone.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if not spread:
+        return df
     try:
         want = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < want:
@@ -38,6 +40,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+def landed_orders(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     """Landed order lines, one row per data line of an export file."""
-    return read_table(spark, folder, "order_rows")
+    return read_table(spark, folder, "order_rows", spread)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline import storage
-from scrubline.functions.dates import parse_iso_date
 from scrubline.operators import approx, fences, landing, models, quality, reports
 from scrubline.operators import inject as faults
 from scrubline.operators import missing as mv

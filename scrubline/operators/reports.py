@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import month_key
-from scrubline.functions.numeric import (MONEY, decimal_round, exact_avg, exact_avg_r2,
+from scrubline.functions.numeric import (MONEY, exact_avg, exact_avg_r2,
                                          exact_sum, exact_sum_r2, money, r1, r2)
 
 

@@ -2,8 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from scrubline.functions.dates import parse_iso_date
 from scrubline.functions.numeric import r2
 from scrubline.functions.text import standardise_label

@@ -44,7 +44,7 @@ def clean_run(spark: SparkSession, folder: str, lines: DataFrame | None = None,
     (returned as None), which saves the summary's passes over the input.
     """
     storage.checkpoint_dir(spark)
-    lines = lines if lines is not None else landed_orders(spark, folder, spread=False)
+    lines = lines if lines is not None else landed_orders(spark, folder)
     cleaner = clean_sales_session(lines)
     try:
         clean = clean_columns(cleaner.clean_frame()).checkpoint(eager=True)
@@ -93,11 +93,11 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardise_text(spark: SparkSession, folder: str) -> DataFrame:
-    return standardise_labels(landed_orders(spark, folder), LABEL_COLUMNS)
+    return standardise_labels(landed_orders(spark, folder, spread=True), LABEL_COLUMNS)
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_date_column(landed_orders(spark, folder), "date")
+    return parse_date_column(landed_orders(spark, folder, spread=True), "date")
 
 
 def missing_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +156,11 @@ def enforce_types_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return add_calendar(parse_date_column(landed_orders(spark, folder), "date"))
+    return add_calendar(parse_date_column(landed_orders(spark, folder, spread=True), "date"))
 
 
 def derive_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return add_net_revenue(landed_orders(spark, folder))
+    return add_net_revenue(landed_orders(spark, folder, spread=True))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,11 +172,11 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_change_count(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.text_change_count(landed_orders(spark, folder), LABEL_COLUMNS)
+    return quality.text_change_count(landed_orders(spark, folder, spread=True), LABEL_COLUMNS)
 
 
 def date_coercion_count(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.date_coercion_count(landed_orders(spark, folder), "date")
+    return quality.date_coercion_count(landed_orders(spark, folder, spread=True), "date")
 
 
 # -- reports over the clean rows -------------------------------------------------
@@ -277,12 +277,12 @@ def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.spelling_variants(landed_orders(spark, folder), LABEL_COLUMNS)
+    return landing.spelling_variants(landed_orders(spark, folder, spread=True), LABEL_COLUMNS)
 
 
 def clean_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the recipe removed, with its reason, written as a quarantine table."""
-    rows = landed_orders(spark, folder, spread=False)
+    rows = landed_orders(spark, folder)
     _, _, _, cleaner = clean_run(spark, folder, rows, with_audit=False)
     fill = cleaner.stats.get("fills", {}).get("revenue")
     fence = cleaner.stats["fences"]["revenue"]
@@ -316,7 +316,7 @@ def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Classify the CSV feed's lines; write the quarantine and the per-file counts."""
-    classified = csv_lines.classify_lines(read_table(spark, folder, "order_csv_lines"))
+    classified = csv_lines.classify_lines(read_table(spark, folder, "order_csv_lines", spread=True))
     out = storage.output_path(spark, "csv_feed", storage.source_key(folder))
     classified.write.mode("overwrite").parquet(f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
@@ -438,7 +438,7 @@ def _before_outliers(spark: SparkSession, folder: str, fills: bool = True):
     from scrubline.plans.cleaner import Cleaner
     from scrubline.plans.recipe import CLEAN_COLUMNS
 
-    lines = landed_orders(spark, folder, spread=False)
+    lines = landed_orders(spark, folder)
     cleaner = Cleaner(lines, carry=[c for c in lines.columns if c not in CLEAN_COLUMNS])
     cleaner.remove_duplicates("order_id").standardise_text(LABEL_COLUMNS).parse_dates("date")
     cleaner.handle_missing(MISSING_PLAN if fills else {"date": "drop"})

@@ -45,22 +45,27 @@ def distinct_per_month(df: DataFrame, key: str = "order_id", time: str = "loaded
                        rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
     """Lines and distinct keys per 'YYYY-MM' month of ``time``.
 
-    HyperLogLog++ at ``rsd`` puts a 2% error at four standard
-    deviations. Months estimated under twice ``exact_below`` are recounted
-    exactly with a grouped distinct restricted to those months.
+    HyperLogLog++ at ``rsd`` puts a 2% error at four standard deviations.
+    The estimates (one row per month, so bounded by the time span) come back
+    to the driver once; months estimated under twice ``exact_below`` are
+    recounted exactly, reading only their rows.
     """
-    month = month_key(time).alias("load_month")
-    approx = (df.groupBy(month)
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.approx_count_distinct(key, rsd).alias("approx_distinct")))
-    small = approx.where(F.col("approx_distinct") < 2 * exact_below).select("load_month")
-    exact = (df.where(F.col(key).isNotNull()).select(month, key)
-               .join(F.broadcast(small), "load_month", "left_semi")
-               .groupBy("load_month").agg(F.count_distinct(key).alias("exact_distinct")))
-    return (approx.join(exact, "load_month", "left")
-                  .select("load_month", "lines",
-                          F.coalesce("exact_distinct", "approx_distinct").cast("bigint").alias("distinct_orders"))
-                  .orderBy("load_month"))
+    spark = df.sparkSession
+    month = month_key(time)
+    estimates = (df.groupBy(month.alias("load_month"))
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        F.approx_count_distinct(key, rsd).alias("approx_distinct"))
+                   .collect())
+    small = [r["load_month"] for r in estimates if r["approx_distinct"] < 2 * exact_below]
+    exact: dict[str, int] = {}
+    if small:
+        recount = (df.where(F.col(key).isNotNull() & month.isin(small))
+                     .groupBy(month.alias("load_month")).agg(F.count_distinct(key).alias("n")))
+        exact = {r["load_month"]: r["n"] for r in recount.collect()}
+    rows = [(r["load_month"], r["lines"], exact.get(r["load_month"], r["approx_distinct"]))
+            for r in estimates]
+    return (spark.createDataFrame(rows, "load_month string, lines bigint, distinct_orders bigint")
+                 .orderBy("load_month"))
 
 
 def frequent_values(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:

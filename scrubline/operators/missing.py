@@ -114,20 +114,26 @@ def apply_strategy(df: DataFrame, strategy: dict[str, Any]) -> tuple[DataFrame,
     all-missing column fills nothing.
     """
     steps: list[MissingStep] = []
-    for column, method in strategy.items():
-        if column not in df.columns:
-            continue
-        n = null_count(df, column)
+    pending = [c for c in strategy if c in df.columns]
+    counts: dict[str, int] | None = None
+    for column in pending:
+        method = strategy[column]
+        if counts is None:
+            row = df.agg(*[F.count_if(missing_mask(df, c)).alias(c) for c in pending]).first()
+            counts = {c: int(row[c]) for c in pending}
+        n = counts[column]
         if n == 0:
             continue
         if method == "drop":
             df = drop_missing(df, column)
             steps.append(MissingStep(column, method, n))
+            counts = None
             continue
         value = fill_value(df, column, method)
         if value is None and method in STRATEGY_WORDS:
             steps.append(MissingStep(column, method, 0))
             continue
         df = fill_missing(df, column, value)
+        counts[column] = 0
         steps.append(MissingStep(column, method, n, value))
     return df, steps

@@ -19,7 +19,7 @@ ORDER_COLUMNS = (
 LABEL_COLUMNS = ("region", "product", "status", "sales_rep")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table, spread over at least the session's default parallelism.
 
     A table stored as a few large row groups scans in as few tasks, which
@@ -40,6 +40,6 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
-def landed_orders(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def landed_orders(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """Landed order lines, one row per data line of an export file."""
     return read_table(spark, folder, "order_rows", spread)

@@ -36,7 +36,7 @@ def with_clean(report_sql: str) -> str:
 
 
 def oracle_sql() -> dict[str, str]:
-    out = {"clean_sales": statement("scrubline.plans", "clean_sales")}
+    out = {name: statement("scrubline.plans", name) for name in ("clean_sales", "clean_sales_rejects")}
     out.update({n: statement("scrubline.operators", n) for n in LANDED})
     out.update({n: with_clean(statement("scrubline.operators", n)) for n in OVER_CLEAN})
     return out

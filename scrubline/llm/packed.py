@@ -150,3 +150,13 @@ def text_words(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
 def list_array(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow list column from flat values and n + 1 offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values, type=kind))
+
+
+def keep_bytes(column: pa.Array, data: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The texts with only the flagged bytes left; nulls stay null."""
+    at = np.concatenate([[0], np.cumsum(keep)])[offsets]
+    valid = None
+    if column.null_count:
+        valid = pa.array(column.is_valid().to_numpy(zero_copy_only=False)).buffers()[1]
+    out = pa.Array.from_buffers(pa.large_string(), len(column), [valid, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data[keep])])
+    return out.cast(column.type)

@@ -4,7 +4,7 @@ Two sets that overlap by a share t must have a common shingle among the first
 n - ceil(t n) + 1 of each, in whatever order all shingles are put. A pair must pass this test
 under several orders before the sets are compared:
 
-1. by hash: texts without a common shingle among their first ones go at once, most of all;
+1. by hash: texts with too few shared shingles among their first ones go at once, most of all;
 2. common shingles last, the others by hash: boilerplate no longer makes candidates;
 3. common shingles last, the others by another hash.
 
@@ -28,6 +28,9 @@ from scrubline.llm.scratch import Scratch
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+#: So many more first shingles, in % of the set, are looked at when sets are thinned out: each
+#: of them must then be shared as well. Results do not depend on it.
+MORE_PERCENT = 5
 #: A shingle that more texts hold is common: it goes last in the order. Results do not depend on it.
 COMMON_TEXTS = 32
 #: Shingles that a task gathers before it sends them.
@@ -77,19 +80,26 @@ def _describe(k: int):
     return describe
 
 
+def _distinct_pairs(token: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs by token, where each token begins, and whether its pairs are several."""
+    order = np.lexsort((key, token))
+    token, key = token[order], key[order]
+    new = np.concatenate([[True], (token[1:] != token[:-1]) | (key[1:] != key[:-1])])[: len(token)]
+    token, key = token[new], key[new]
+    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])[: len(token)])
+    return token, key, first, np.diff(np.append(first, len(token))) > 1
+
+
 def _send_first(k: int, percent: int, parts: int):
-    """Send the first shingles of each set by hash. Sets that share one inside the task are
-    known to stay, and the shingle is then sent without a set: so a common one is sent once."""
+    """Send the first shingles of each set by hash. Sets that share one inside the task count it
+    at once, and the shingle is then sent without a set: so a common one is sent once."""
     def flush(shingles: list[np.ndarray], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        token, key = np.concatenate(shingles), np.concatenate(sets)
-        order = np.argsort(token)
-        token, key = token[order], key[order]
-        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(token))))
-        shared = np.bincount(group, weights=key != key[first][group]) > 0
-        stay = np.unique(key[shared[group]])
-        yield exchange.scatter(exchange.part_of(token[first], parts), token=token[first], key=np.where(shared, np.uint64(0), key[first]))
-        yield exchange.scatter(exchange.part_of(stay, parts), token=np.zeros(len(stay), np.uint64), key=stay)
+        token, key, first, shared = _distinct_pairs(np.concatenate(shingles), np.concatenate(sets))
+        yield exchange.scatter(exchange.part_of(token[first], parts), token=token[first],
+                               key=np.where(shared, np.uint64(0), key[first]), n=np.zeros(len(first), np.uint16))
+        key, n = np.unique(key[np.repeat(shared, np.diff(np.append(first, len(token))))], return_counts=True)
+        yield exchange.scatter(exchange.part_of(key, parts), token=np.zeros(len(key), np.uint64), key=key,
+                               n=np.minimum(n, 65535).astype(np.uint16))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles: list[np.ndarray] = []
@@ -99,7 +109,7 @@ def _send_first(k: int, percent: int, parts: int):
                 hashes, at = shingle_sets(rows, k)
                 n = np.diff(at)
                 place = np.arange(len(hashes)) - np.repeat(at[:-1], n)
-                first = place < np.repeat(first_shingles(n, percent), n)
+                first = place < np.repeat(first_shingles(n, percent) + n * MORE_PERCENT // 100, n)
                 shingles.append(hashes[first])
                 sets.append(np.repeat(set_keys(hashes, at), n)[first])
                 if sum(map(len, shingles)) > _SEND:
@@ -111,18 +121,16 @@ def _send_first(k: int, percent: int, parts: int):
     return send
 
 
-def _shared_sets(table: pa.Table) -> pa.Table:
-    """Of one part: the sets with a shingle that another set has too."""
-    token, key = exchange.gather(table["token"], np.uint64), exchange.gather(table["key"], np.uint64)
-    known = key[token == 0]
-    token, key = token[token != 0], key[token != 0]
-    order = np.argsort(token)
-    token, key = token[order], key[order]
-    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.zeros(0, np.int64)
-    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(token))))
-    shared = np.bincount(group, weights=key != key[first][group], minlength=len(first)) > 0
-    stay = key[shared[group]]
-    return pa.table({"set": np.unique(np.concatenate([known, stay[stay != 0]])).view(np.int64)})
+def _count_shared(table: pa.Table) -> pa.Table:
+    """Of one part: how many of its shingles each set shares with another set."""
+    token, key, n = (exchange.gather(table[c], t) for c, t in (("token", np.uint64), ("key", np.uint64), ("n", np.uint16)))
+    known, n = key[token == 0], n[token == 0]
+    token, key, first, shared = _distinct_pairs(token[token != 0], key[token != 0])
+    found = key[np.repeat(shared, np.diff(np.append(first, len(token))))]
+    found = found[found != 0]
+    keys, which = np.unique(np.concatenate([known, found]), return_inverse=True)
+    total = np.bincount(which, weights=np.concatenate([n, np.ones(len(found), np.uint16)]), minlength=len(keys))
+    return pa.table({"set": keys.view(np.int64), "shared": total.astype(np.int64)})
 
 
 def _write_sets(k: int):
@@ -184,11 +192,11 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
     parts = exchange.part_count(docs)
     described = scratch.save(docs.mapInArrow(_describe(words), "id long, n long, set long"))
 
-    # One text stands for all with its set, if its first shingles by hash are not its own alone.
-    shared = (docs.mapInArrow(_send_first(words, percent, parts), "part int, token binary, key binary")
-              .groupBy("part").applyInArrow(_shared_sets, "set long").distinct())
+    # One text stands for all with its set, if enough of its first shingles by hash are shared.
+    shared = (docs.mapInArrow(_send_first(words, percent, parts), "part int, token binary, key binary, n binary")
+              .groupBy("part").applyInArrow(_count_shared, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("shared")))
     classes = described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    chosen = classes.join(shared, "set").select("id")
+    chosen = classes.join(shared, "set").where(F.col("shared") > F.floor(F.col("n") * MORE_PERCENT / 100)).select("id")
     sets = scratch.save(docs.join(chosen, "id").mapInArrow(_write_sets(words), "node long, shingles array<long>"))
 
     common = scratch.save(sets.mapInArrow(_send_counts(parts), "part int, token binary, n binary")

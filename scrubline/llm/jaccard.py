@@ -9,7 +9,7 @@ under several orders before the sets are compared:
 3. common shingles last, the others by another hash.
 
 Groups of near copies would give all their pairs. So each shingle's texts are first compared
-with one of them, which joins such a group by as many links as it has texts. After that only
+with two of them, which joins such a group by about as many links as it has texts. After that only
 pairs between different components are candidates, and all of these are compared.
 """
 
@@ -121,8 +121,15 @@ def _send_first(k: int, percent: int, parts: int):
     return send
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """Of one part: how many of its shingles each set shares with another set."""
+def _count_shared(parts: int):
+    """Of one part: how many of its shingles each set shares with another set, by the set's part."""
+    def count(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_shared_in_part(table, parts)])
+
+    return count
+
+
+def _shared_in_part(table: pa.Table, parts: int) -> pa.RecordBatch:
     token, key, n = (exchange.gather(table[c], t) for c, t in (("token", np.uint64), ("key", np.uint64), ("n", np.uint16)))
     known, n = key[token == 0], n[token == 0]
     token, key, first, shared = _distinct_pairs(token[token != 0], key[token != 0])
@@ -130,7 +137,12 @@ def _count_shared(table: pa.Table) -> pa.Table:
     found = found[found != 0]
     keys, which = np.unique(np.concatenate([known, found]), return_inverse=True)
     total = np.bincount(which, weights=np.concatenate([n, np.ones(len(found), np.uint16)]), minlength=len(keys))
-    return pa.table({"set": keys.view(np.int64), "shared": total.astype(np.int64)})
+    return exchange.scatter(exchange.part_of(keys, parts), key=keys, n=np.minimum(total, 65535).astype(np.uint16))
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    keys, which = np.unique(exchange.gather(table["key"], np.uint64), return_inverse=True)
+    return pa.table({"set": keys.view(np.int64), "shared": np.bincount(which, weights=exchange.gather(table["n"], np.uint16)).astype(np.int64)})
 
 
 def _write_sets(k: int):
@@ -194,7 +206,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
 
     # One text stands for all with its set, if enough of its first shingles by hash are shared.
     shared = (docs.mapInArrow(_send_first(words, percent, parts), "part int, token binary, key binary, n binary")
-              .groupBy("part").applyInArrow(_count_shared, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("shared")))
+              .groupBy("part").applyInArrow(_count_shared(parts), "part int, key binary, n binary")
+              .groupBy("part").applyInArrow(_sum_shared, "set long, shared long"))
     classes = described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     chosen = classes.join(shared, "set").where(F.col("shared") > F.floor(F.col("n") * MORE_PERCENT / 100)).select("id")
     sets = scratch.save(docs.join(chosen, "id").mapInArrow(_write_sets(words), "node long, shingles array<long>"))
@@ -220,9 +233,11 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
         return (pairs.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                 .join(a, "a").join(b, "b").where(F.arrays_overlap("two_a", "two_b")).select("a", "b"))
 
-    chosen_one = places.groupBy("shingle").agg(
-        F.min_by(F.struct("node", "n"), F.xxhash64("node", "shingle")).alias("one"), F.count("*").alias("texts")).where("texts > 1")
-    stars = (places.join(chosen_one, "shingle").where("node != one.node")
+    mark = F.xxhash64("node", "shingle")
+    centres = places.groupBy("shingle").agg(
+        F.min_by(F.struct("node", "n"), mark).alias("low"), F.max_by(F.struct("node", "n"), mark).alias("high")).where("low != high")
+    centres = centres.select("shingle", F.explode(F.array("low", "high")).alias("one"))
+    stars = (places.join(centres, "shingle").where("node != one.node")
              .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("one.node").alias("b"), F.col("one.n").alias("nb")))
     links = scratch.save(_overlap(passing(stars), sets, percent))
     joined = scratch.save(connected_components(links, scratch))
@@ -231,8 +246,10 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
     placed = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = scratch.save(placed.join(mixed.select("shingle"), "shingle"))
-    sides = placed.select("shingle", "component").distinct()
-    across = (sides.withColumnRenamed("component", "ca").join(sides.withColumnRenamed("component", "cb"), "shingle").where("ca < cb")
+    sides = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    a, b = (sides.withColumnsRenamed({"component": f"c{x}", "low": f"low_{x}", "high": f"high_{x}"}) for x in "ab")
+    near = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
+    across = (a.join(b, (a["shingle"] == b["shingle"]) & (F.col("ca") < F.col("cb")) & near).select(a["shingle"], "ca", "cb")
               .join(placed.select("shingle", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("na")), ["shingle", "ca"])
               .join(placed.select("shingle", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("nb")), ["shingle", "cb"]))
     more = _overlap(passing(across), sets, percent)

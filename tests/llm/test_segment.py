@@ -21,7 +21,7 @@ def test_samples_are_distinct_and_decode_to_the_text(spark):
         seen.add((r.doc_id, tuple(r.ids)))
     assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
     again = segment.sample_segmentations(df.repartition(4), MODEL, k=3).collect()
-    assert sorted(map(str, rows)) == sorted(map(str, again))
+    assert {(r.doc_id, r.sample, tuple(r.ids)) for r in rows} == {(r.doc_id, r.sample, tuple(r.ids)) for r in again}
     assert segment.sample_segmentations(df.limit(0), MODEL).count() == 0
 
 

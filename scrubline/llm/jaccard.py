@@ -15,7 +15,7 @@ pairs between different components are candidates, and all of these are compared
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +189,42 @@ def _overlap(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
+def link_places(places: DataFrame, sets: DataFrame, percent: int, scratch: Scratch,
+                passing: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Components (node, component) of the sets that overlap enough, among those that share a
+    place. ``places`` has node, n (the set's size) and shingle, which is any kind of common key.
+    ``passing`` may thin out pairs (a, b) before their sets are compared."""
+    fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+
+    def pairs(found: DataFrame) -> DataFrame:
+        return passing(found.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    mark = F.xxhash64("node", "shingle")
+    centres = places.groupBy("shingle").agg(
+        F.min_by(F.struct("node", "n"), mark).alias("low"), F.max_by(F.struct("node", "n"), mark).alias("high")).where("low != high")
+    centres = centres.select("shingle", F.explode(F.array("low", "high")).alias("one"))
+    stars = (places.join(centres, "shingle").where("node != one.node")
+             .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("one.node").alias("b"), F.col("one.n").alias("nb")))
+    links = scratch.save(_overlap(pairs(stars), sets, percent))
+    joined = scratch.save(connected_components(links, scratch))
+
+    # Now every pair between components that share a first shingle.
+    placed = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = scratch.save(placed.join(mixed.select("shingle"), "shingle"))
+    sides = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    a, b = (sides.withColumnsRenamed({"component": f"c{x}", "low": f"low_{x}", "high": f"high_{x}"}) for x in "ab")
+    near = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
+    across = (a.join(b, (a["shingle"] == b["shingle"]) & (F.col("ca") < F.col("cb")) & near).select(a["shingle"], "ca", "cb")
+              .join(placed.select("shingle", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("na")), ["shingle", "ca"])
+              .join(placed.select("shingle", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("nb")), ["shingle", "cb"]))
+    more = _overlap(pairs(across), sets, percent)
+    whole = scratch.save(connected_components(
+        more.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch))
+    scratch.drop(links, joined, placed)
+    return whole
+
+
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                 percent: int = PERCENT) -> DataFrame:
     """Per text: its key, ``n_shingles`` and ``component_id``, the smallest key that links lead to.
@@ -225,37 +261,14 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
         F.slice(F.concat(_by_other_hash(rare), _by_other_hash(late)), F.lit(1), first).alias("two")))
 
     places = orders.select("node", "n", F.explode("one").alias("shingle"))
-    fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+    two = orders.select("node", "two")
 
-    def passing(pairs: DataFrame) -> DataFrame:
-        """Pairs of fitting size that share a first shingle under the other order as well."""
-        a, b = (orders.select(F.col("node").alias(x), F.col("two").alias(f"two_{x}")) for x in "ab")
-        return (pairs.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                .join(a, "a").join(b, "b").where(F.arrays_overlap("two_a", "two_b")).select("a", "b"))
-
-    mark = F.xxhash64("node", "shingle")
-    centres = places.groupBy("shingle").agg(
-        F.min_by(F.struct("node", "n"), mark).alias("low"), F.max_by(F.struct("node", "n"), mark).alias("high")).where("low != high")
-    centres = centres.select("shingle", F.explode(F.array("low", "high")).alias("one"))
-    stars = (places.join(centres, "shingle").where("node != one.node")
-             .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("one.node").alias("b"), F.col("one.n").alias("nb")))
-    links = scratch.save(_overlap(passing(stars), sets, percent))
-    joined = scratch.save(connected_components(links, scratch))
+    def share_other(pairs: DataFrame) -> DataFrame:
+        a, b = (two.select(F.col("node").alias(x), F.col("two").alias(f"two_{x}")) for x in "ab")
+        return pairs.join(a, "a").join(b, "b").where(F.arrays_overlap("two_a", "two_b")).select("a", "b")
 
-    # Now every pair between components that share a first shingle.
-    placed = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = scratch.save(placed.join(mixed.select("shingle"), "shingle"))
-    sides = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    a, b = (sides.withColumnsRenamed({"component": f"c{x}", "low": f"low_{x}", "high": f"high_{x}"}) for x in "ab")
-    near = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
-    across = (a.join(b, (a["shingle"] == b["shingle"]) & (F.col("ca") < F.col("cb")) & near).select(a["shingle"], "ca", "cb")
-              .join(placed.select("shingle", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("na")), ["shingle", "ca"])
-              .join(placed.select("shingle", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("nb")), ["shingle", "cb"]))
-    more = _overlap(passing(across), sets, percent)
-    whole = scratch.save(connected_components(
-        more.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch))
-    scratch.drop(sets, common, orders, links, joined, placed)
+    whole = link_places(places, sets, percent, scratch, share_other)
+    scratch.drop(sets, common, orders)
 
     roots = classes.join(whole, classes["id"] == whole["node"], "left").select(
         "set", F.coalesce("component", "id").alias("component_id"))

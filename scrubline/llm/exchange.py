@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text behind one part.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 
 
 def part_count(docs: DataFrame, text: str = "text") -> int:

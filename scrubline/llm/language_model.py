@@ -37,7 +37,10 @@ def _row(**arrays: np.ndarray) -> pa.RecordBatch:
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in packed.row_blocks(batch, limit=SHARD_BYTES):
-            words, at = packed.text_words(rows.column("text"), packed.NOT_SPACE)
+            # Bytes take more memory than words, so they are read in smaller blocks.
+            found = [packed.text_words(block.column("text"), packed.NOT_SPACE) for block in packed.row_blocks(rows)]
+            words = np.concatenate([words for words, _ in found])
+            at = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in found]))])
             tokens = np.insert(words, at[1:], _END)
             vocabulary, codes = np.unique(tokens, return_inverse=True)
             yield _row(ids=rows.column("id").to_numpy(), held=rows.column("held").to_numpy(zero_copy_only=False),
@@ -83,7 +86,7 @@ def _answer(table: pa.Table) -> pa.Table:
     keys = exchange.gather(table["high"], np.uint16).astype(np.uint64) << np.uint64(32) | exchange.gather(table["low"], np.uint32)
     unique, which = np.unique(keys, return_inverse=True)
     total = np.bincount(which, weights=exchange.gather(table["n"], np.uint32), minlength=len(unique))
-    answers, ends = total[which].astype(np.int64), np.cumsum(exchange.sizes(table["low"], 4))
+    answers, ends = total[which].astype(np.uint32), np.cumsum(exchange.sizes(table["low"], 4))
     packed_answers = [a.tobytes() for a in np.split(answers, ends[:-1])]
     rows = table.num_rows + 1
     return pa.table({
@@ -101,9 +104,9 @@ def _attach(shard: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
     for kind in (0, 1):
         own = answers.filter(pa.compute.equal(answers["kind"], kind))
-        counts.append(np.frombuffer(b"".join(own["counts"].to_pylist()), np.int64))
+        counts.append(np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32))
     _, which = _pairs(vocabulary, codes, at)
-    return pa.Table.from_batches([_row(ids=ids, held=held, at=at, word=counts[0][codes], pair=counts[1][which])])
+    return pa.Table.from_batches([_row(ids=ids, held=held, at=at, word=counts[0][codes].astype(np.int64), pair=counts[1][which].astype(np.int64))])
 
 
 def _estimates(row: dict, texts: int) -> tuple[np.ndarray, ...]:

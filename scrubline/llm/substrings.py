@@ -27,8 +27,8 @@ from scrubline.llm import exchange, packed
 SIZE = 100
 #: Places a part has in the filter of repeated hashes, and the most that all parts have. A full
 #: filter sends more text to the buckets and changes no result.
-PART_PLACES, MOST_PLACES = 1 << 20, 1 << 28
-_SEND_BYTES = 16 << 20
+PART_PLACES, MOST_PLACES = 1 << 19, 1 << 28
+_SEND_BYTES = 4 << 20
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def _send_hashes(size: int, parts: int):
             for rows in packed.row_blocks(batch):
                 found.append(_stretches(*packed.text_bytes(rows.column("text")), size)[2:])
                 held += len(found[-1][0])
-                if held > 4_000_000:
+                if held > 1_000_000:
                     yield _count_hashes(found, parts)
                     found, held = [], 0
         if held:

@@ -66,8 +66,8 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean of the non-null values computed on exact decimals, as a double."""
-    return F.avg(money(c)).cast("double")
+    """Mean of the non-null values: their exact sum by their number, as doubles."""
+    return F.try_divide(F.sum(money(c)).cast("double"), F.count(money(c)).cast("double"))
 
 
 def decimal_round(c: Column, places: int) -> Column:

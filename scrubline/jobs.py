@@ -63,7 +63,7 @@ def publish_clean_run(spark: SparkSession, folder: str, name: str = "clean_sales
                       lines: DataFrame | None = None) -> dict[str, str]:
     """Write the clean table, its audit trail and its quality summary."""
     clean, audit, summary, _ = clean_run(spark, folder, lines)
-    paths = {k: storage.output_path(spark, name, k) for k in ("orders", "audit", "quality_summary")}
+    paths = {k: storage.output_path(spark, name, storage.source_key(folder), k) for k in ("orders", "audit", "quality_summary")}
     clean.write.mode("overwrite").parquet(paths["orders"])
     audit.coalesce(1).write.mode("overwrite").parquet(paths["audit"])
     summary.coalesce(1).write.mode("overwrite").parquet(paths["quality_summary"])
@@ -142,17 +142,17 @@ def outliers_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_types(spark: SparkSession, folder: str) -> DataFrame:
-    df, _ = cast_columns(landed_orders(spark, folder),
-                         {"quantity": "int64", "customer_rating": "Int64", "src_line": "string"})
+    """Cast three columns, and publish beside the result which casts were refused and why."""
+    df, outcomes = cast_columns(landed_orders(spark, folder),
+                                {"quantity": "int64", "customer_rating": "Int64", "src_line": "string"})
+    report = spark.createDataFrame([(o.column, o.target, o.cast, o.reason) for o in outcomes],
+                                   "column_name string, target string, cast boolean, reason string")
+    report.write.mode("overwrite").parquet(enforce_types_report_path(spark, folder))
     return df
 
 
-def enforce_types_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per requested cast: column, target, whether it was cast, and why not."""
-    _, outcomes = cast_columns(landed_orders(spark, folder),
-                               {"quantity": "int64", "customer_rating": "Int64", "src_line": "string"})
-    return spark.createDataFrame([(o.column, o.target, o.cast, o.reason) for o in outcomes],
-                                 "column_name string, target string, cast boolean, reason string")
+def enforce_types_report_path(spark: SparkSession, folder: str) -> str:
+    return storage.output_path(spark, "enforce_types_report", storage.source_key(folder))
 
 
 def derive_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +286,7 @@ def clean_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     _, _, _, cleaner = clean_run(spark, folder, rows, with_audit=False)
     fill = cleaner.stats.get("fills", {}).get("revenue")
     fence = cleaner.stats["fences"]["revenue"]
-    path = storage.output_path(spark, "clean_sales", "rejects")
+    path = storage.output_path(spark, "clean_sales", storage.source_key(folder), "rejects")
     landing.rejected_lines(rows, fill, fence).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -345,19 +345,19 @@ def clean_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_orders(spark, folder)
-    path = storage.output_path(spark, "exports", "clean_sales_csv")
+    path = storage.output_path(spark, "exports", storage.source_key(folder), "clean_sales_csv")
     publish.write_csv(clean, path)
     return publish.read_csv(spark, path, clean.schema)
 
 
 def publish_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    path = storage.output_path(spark, "exports", "clean_sales_by_month")
+    path = storage.output_path(spark, "exports", storage.source_key(folder), "clean_sales_by_month")
     publish.publish_partitioned(clean_orders(spark, folder), path)
     return publish.partition_counts(spark, path)
 
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = storage.output_path(spark, "exports", "workbook")
+    out = storage.output_path(spark, "exports", storage.source_key(folder), "workbook")
     written = publish.publish_sheets(spark, clean_orders(spark, folder), out)
     return spark.createDataFrame(written, "sheet string, rows bigint")
 
@@ -369,7 +369,7 @@ def sales_report_run(spark: SparkSession, folder: str) -> DataFrame:
     manifest = [("clean_sales", clean.count()),
                 ("clean_sales_audit", spark.read.parquet(paths["audit"]).count()),
                 ("clean_sales_quality_summary", spark.read.parquet(paths["quality_summary"]).count())]
-    manifest += publish.publish_reports(spark, clean, storage.output_path(spark, "sales_report", "reports"))
+    manifest += publish.publish_reports(spark, clean, storage.output_path(spark, "sales_report", storage.source_key(folder), "reports"))
     return spark.createDataFrame(manifest, publish.MANIFEST_SCHEMA)
 
 
@@ -409,7 +409,7 @@ def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def generate_dirty_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Dirty raw sales from the published history, written as CSV and read back."""
     raw = dirty_sales(_history(spark, folder), SEED).select(*RAW_COLUMNS)
-    path = storage.output_path(spark, "generated", "dirty_sales_csv")
+    path = storage.output_path(spark, "generated", storage.source_key(folder), "dirty_sales_csv")
     publish.write_csv(raw, path)
     return publish.read_csv(spark, path, raw.schema)
 

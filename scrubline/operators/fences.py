@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def fences_by_group(df: DataFrame, group: str, column: str, k: float = 1.5) -> D
                   .orderBy(group))
 
 
-def fence_until_stable(df: DataFrame, column: str, max_passes: int = 100) -> list[dict]:
+def fence_until_stable(df: DataFrame, column: str) -> list[dict]:
     """Apply the interquartile filter repeatedly until a pass removes nothing.
 
     Every fence is a literal, so pass p reads the input through one filter
@@ -44,7 +46,7 @@ def fence_until_stable(df: DataFrame, column: str, max_passes: int = 100) -> lis
     remaining = df.count()
     kept = F.lit(True)
     passes = []
-    for p in range(1, max_passes + 1):
+    for p in count(1):
         current = df.where(kept)
         fence = iqr_fence(current, column)
         kept = kept & inside_fence(column, fence)

@@ -3,12 +3,11 @@
 An earlier loader logged one attempt per file and stopped midway. This
 loader lands every line exactly once: files with a succeeded attempt keep
 their lines as loaded earlier, and all other files (cut off, failed or
-never attempted) are loaded now, in commits. A commit covers the files of
-one hash bucket of the file name: it overwrites its own folder of lines
-and then writes its log entry. A stop between the two only makes the
+never attempted) are loaded now, in commits. A commit covers the unlogged
+files of one hash bucket of the file name: it overwrites its own folder of
+lines and then writes its log entry. A stop between the two only makes the
 restart redo that commit, so no line lands twice and no file is skipped.
-Nothing about the file list passes through the driver; only the committed
-bucket numbers do.
+Nothing about the file list passes through the driver.
 """
 
 from __future__ import annotations
@@ -21,37 +20,36 @@ from pyspark.errors import AnalysisException
 
 from scrubline.operators.landing import distinct_lines
 
-EARLIER_COMMIT = -1
-
-
-def _committed(spark: SparkSession, log_dir: str) -> set[int]:
+def _logged(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Files landed so far, with the number of their commit."""
     try:
-        return {r[0] for r in spark.read.parquet(log_dir).select("commit").distinct().collect()}
+        return spark.read.parquet(log_dir).select("src_file", "commit")
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], "src_file string, commit int")
 
 
 def resume_load(spark: SparkSession, rows: DataFrame, load_runs: DataFrame, target: str,
                 buckets: int = 8, stop_after: int | None = None) -> DataFrame:
     """Finish the load into ``target`` and return the landed table.
 
-    ``stop_after`` ends the run after that many new commits, as a stop would;
-    calling again resumes from the last committed bucket.
+    Only files that no earlier commit logged are loaded, so files that arrive between two runs
+    are landed by the second. ``stop_after`` ends the run after that many new commits, as a stop
+    would; calling again goes on with the files that are left.
     """
     lines_dir, log_dir = f"{target}/lines", f"{target}/log"
-    done = (load_runs.where(F.col("outcome") == "succeeded").select("src_file").distinct())
-    lines = distinct_lines(rows)
+    done = load_runs.where(F.col("outcome") == "succeeded").select("src_file").distinct()
+    logged = _logged(spark, log_dir)
+    last = logged.agg(F.max("commit")).first()[0]
+    commit = 0 if last is None else int(last) + 1
+    # A fixed list of commits: what this run logs must not change what it reads.
+    todo = distinct_lines(rows).join(logged.where(F.col("commit") < commit).select("src_file"), "src_file", "left_anti")
+    if last is not None and todo.isEmpty():
+        return spark.read.parquet(lines_dir).select(*rows.columns, "loaded_by")
     bucket = F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
-    committed = _committed(spark, log_dir)
-    plan = [(EARLIER_COMMIT, lines.join(done, "src_file", "left_semi"), "earlier")]
-    pending = lines.join(done, "src_file", "left_anti")
-    plan += [(b, pending.where(bucket == b), "resumed") for b in range(buckets)]
-    new_commits = 0
-    for commit, part, how in plan:
-        if commit in committed:
-            continue
-        if stop_after is not None and new_commits >= stop_after:
-            break
+    pending = todo.join(done, "src_file", "left_anti")
+    plan = [(todo.join(done, "src_file", "left_semi"), "earlier")]
+    plan += [(pending.where(bucket == b), "resumed") for b in range(buckets)]
+    for part, how in plan[:stop_after]:
         out = part.select(*rows.columns, F.lit(how).alias("loaded_by"))
         out.write.mode("overwrite").parquet(f"{lines_dir}/commit={commit}")
         landed = spark.read.parquet(f"{lines_dir}/commit={commit}")
@@ -60,7 +58,7 @@ def resume_load(spark: SparkSession, rows: DataFrame, load_runs: DataFrame, targ
                              "finished_at": F.lit(datetime.now()).cast("timestamp_ntz"),
                              "commit": F.lit(commit)})
                .write.mode("append").partitionBy("commit").parquet(log_dir))
-        new_commits += 1
+        commit += 1
     return spark.read.parquet(lines_dir).select(*rows.columns, "loaded_by")
 
 

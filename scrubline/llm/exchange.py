@@ -54,6 +54,22 @@ def gather(column: pa.ChunkedArray | pa.Array, kind: type | np.dtype) -> np.ndar
     return np.concatenate(out).view(kind) if out else np.zeros(0, kind)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """An array as compressed bytes. Bytes of equal rank lie together, so small numbers take little room."""
+    values = np.ascontiguousarray(values)
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + (pa.compress(planes, codec="zstd", asbytes=True) if planes else b"")
+
+
+def unsqueeze(data: bytes, kind: type | np.dtype) -> np.ndarray:
+    """The array that ``squeeze`` was given."""
+    n, item = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], n * item, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(item, n).T).view(kind).ravel()
+
+
 def sizes(column: pa.ChunkedArray | pa.Array, item: int) -> np.ndarray:
     """How many values each row of a packed column holds."""
     import pyarrow.compute as pc

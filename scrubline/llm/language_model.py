@@ -31,7 +31,7 @@ _SHARD = "ids binary, held binary, at binary, vocabulary binary, codes binary"
 
 
 def _row(**arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({name: pa.array([a.tobytes()], pa.binary()) for name, a in arrays.items()})
+    return pa.RecordBatch.from_pydict({name: pa.array([exchange.squeeze(a)], pa.binary()) for name, a in arrays.items()})
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read(row: dict) -> tuple[np.ndarray, ...]:
     kinds = {"ids": np.int64, "held": bool, "at": np.int64, "vocabulary": np.uint64, "codes": np.int32}
-    return tuple(np.frombuffer(row[name], kind) for name, kind in kinds.items())
+    return tuple(exchange.unsqueeze(row[name], kind) for name, kind in kinds.items())
 
 
 def _pairs(vocabulary: np.ndarray, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +87,7 @@ def _answer(table: pa.Table) -> pa.Table:
     unique, which = np.unique(keys, return_inverse=True)
     total = np.bincount(which, weights=exchange.gather(table["n"], np.uint32), minlength=len(unique))
     answers, ends = total[which].astype(np.uint32), np.cumsum(exchange.sizes(table["low"], 4))
-    packed_answers = [a.tobytes() for a in np.split(answers, ends[:-1])]
+    packed_answers = [exchange.squeeze(a) for a in np.split(answers, ends[:-1])]
     rows = table.num_rows + 1
     return pa.table({
         "shard": pa.array([*table["shard"].to_pylist(), -1], pa.int64()), "kind": pa.array([table["kind"][0].as_py()] * rows, pa.int32()),
@@ -104,15 +104,16 @@ def _attach(shard: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
     for kind in (0, 1):
         own = answers.filter(pa.compute.equal(answers["kind"], kind))
-        counts.append(np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32))
+        counts.append(np.concatenate([np.zeros(0, np.uint32), *(exchange.unsqueeze(a, np.uint32) for a in own["counts"].to_pylist())]))
     _, which = _pairs(vocabulary, codes, at)
-    return pa.Table.from_batches([_row(ids=ids, held=held, at=at, word=counts[0][codes].astype(np.int64), pair=counts[1][which].astype(np.int64))])
+    return pa.Table.from_batches([_row(ids=ids, held=held, at=at, word=counts[0][codes], pair=counts[1][which])])
 
 
 def _estimates(row: dict, texts: int) -> tuple[np.ndarray, ...]:
     """Ids, held, offsets, and per token the counts of the word, the pair and the word before."""
-    ids, held, at, word, pair = (np.frombuffer(row[c], t) for c, t in
-                                 (("ids", np.int64), ("held", bool), ("at", np.int64), ("word", np.int64), ("pair", np.int64)))
+    ids, held, at, word, pair = (exchange.unsqueeze(row[c], t) for c, t in
+                                 (("ids", np.int64), ("held", bool), ("at", np.int64), ("word", np.uint32), ("pair", np.uint32)))
+    word, pair = word.astype(np.int64), pair.astype(np.int64)
     before = np.concatenate([[texts], word[:-1]])
     before[at[:-1]] = texts
     return ids, held, at, word, pair, before

@@ -22,7 +22,8 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN", "#N
 
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"][^,]*+|)'
 LINE_GRAMMAR = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^,"][^,]*+|)'
+# Every field comes after a comma, so the line is read with one put before it.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,"][^,]*+|)'
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
@@ -33,7 +34,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     the ten order fields as text (null tokens mapped to null).
     """
     text = F.col(line)
-    fields = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     # A quoted field loses its outer quotes and has doubled quotes undone.
     unquoted = F.transform(fields, lambda f: F.when(
         f.startswith('"'),

@@ -32,6 +32,13 @@ def test_fields_quotes_and_null_tokens(spark):
                                            "discount_pct", "customer_rating"))
 
 
+def test_an_empty_first_field_is_a_null_order_id(spark):
+    lines = [",2024-01-05,North,Laptop,Ann,2.0,10.5,Pending,5.0,4.1", ",,,,,,,,,", '"",2024-01-05,North,"a,b",Ann,2.0,10.5,Pending,5.0,4.1']
+    out = scan(spark, lines).orderBy("line_no").collect()
+    assert [(r["kind"], r["order_id"], r["date"], r["product"]) for r in out] == [
+        ("good", None, "2024-01-05", "Laptop"), ("good", None, None, None), ("good", None, "2024-01-05", "a,b")]
+
+
 def test_bad_lines_carry_a_reason(spark):
     lines = [
         'ORD-4,2024-01-05,North,"Laptop,Ann,1.0,1.0,Pending,1.0,1.0',

@@ -10,7 +10,9 @@ under several orders before the sets are compared:
 
 Groups of near copies would give all their pairs. So each shingle's texts are first compared
 with two of them, which joins such a group by about as many links as it has texts. After that only
-pairs between different components are candidates, and all of these are compared.
+pairs between different components are candidates. Two bounds rule out most of those that come
+close without overlapping enough: how many shingles are left in the order from the shared one on,
+and in how many of 512 flags the sets differ. All others are compared.
 """
 
 from __future__ import annotations
@@ -33,8 +35,12 @@ PERCENT = 85
 MORE_PERCENT = 5
 #: A shingle that more texts hold is common: it goes last in the order. Results do not depend on it.
 COMMON_TEXTS = 32
+#: Columns of 64 flags for each set, see ``set_flags``. Results do not depend on their number.
+FLAGS = [f"flags{i}" for i in range(8)]
 #: Shingles that a task gathers before it sends them.
 _SEND = 4_000_000
+#: Columns of the table of sets.
+SETS = ", ".join(["node long", "shingles array<long>", *(f"{f} long" for f in FLAGS)])
 
 
 def shingle_sets(rows: pa.RecordBatch, k: int, word_bytes: np.ndarray = packed.NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +69,15 @@ def set_keys(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return packed.mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64))
 
 
+def set_flags(hashes: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Flags of each set, 64 a column: each tells if an odd number of its hashes fall on it. So
+    two sets differ in at least as many hashes as flags."""
+    flags = np.zeros((len(FLAGS), len(hashes) + 1), np.uint64)
+    flags[(hashes >> np.uint64(6)) % np.uint64(len(FLAGS)), np.arange(1, len(hashes) + 1)] = np.uint64(1) << (hashes & np.uint64(63))
+    np.bitwise_xor.accumulate(flags, axis=1, out=flags)
+    return [pa.array((f[at[1:]] ^ f[at[:-1]]).view(np.int64)) for f in flags]
+
+
 def first_shingles(n: np.ndarray, percent: int) -> np.ndarray:
     """How many first shingles of a set of n must hold one of any set that overlaps enough."""
     return n + (-n * percent) // 100 + 1
@@ -151,7 +166,8 @@ def _write_sets(k: int):
             for rows in packed.row_blocks(batch):
                 hashes, at = shingle_sets(rows, k)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), packed.list_array(hashes.view(np.int64), at)], names=["node", "shingles"])
+                    [rows.column("id"), packed.list_array(hashes.view(np.int64), at), *set_flags(hashes, at)],
+                    names=["node", "shingles", *FLAGS])
 
     return write
 
@@ -189,36 +205,53 @@ def _overlap(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
+def _across(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a place and may overlap enough. Whole
+    components are ruled out first, then the smaller one's sets meet those of the other."""
+    def side(df: DataFrame, x: str, *keys: str) -> DataFrame:
+        return df.withColumnsRenamed({c: f"{c}_{x}" for c in df.columns if c not in keys})
+
+    def near(differ: Column, n_a: str, n_b: str) -> Column:
+        return (100 + percent) * differ <= (100 - percent) * (F.col(n_a) + F.col(n_b))
+
+    groups = placed.groupBy("shingle", "component").agg(
+        F.count("*").alias("sets"), F.max("rest").alias("rest"), F.min("n").alias("low"), F.max("n").alias("high"),
+        *(F.bit_and(f).alias(f"all_{f}") for f in FLAGS), *(F.bit_or(f).alias(f"any_{f}") for f in FLAGS))
+    only = [F.col(f"all_{f}_{x}").bitwiseAND(F.bitwise_not(f"any_{f}_{y}")) for f in FLAGS for x, y in ("ab", "ba")]
+    across = side(groups, "a", "shingle").join(side(groups, "b", "shingle"), "shingle").where(
+        (F.struct("sets_a", "component_a") < F.struct("sets_b", "component_b"))
+        & (F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("low_a") + F.col("low_b")) * percent)
+        & near(sum(map(F.bit_count, only)), "high_a", "high_b")).select("shingle", "component_a", "component_b")
+    a, b = (side(placed, x, "shingle") for x in "ab")
+    return across.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(
+        (F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+        & near(sum(F.bit_count(F.col(f"{f}_a").bitwiseXOR(F.col(f"{f}_b"))) for f in FLAGS), "n_a", "n_b")
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def link_places(places: DataFrame, sets: DataFrame, percent: int, scratch: Scratch,
                 passing: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """Components (node, component) of the sets that overlap enough, among those that share a
-    place. ``places`` has node, n (the set's size) and shingle, which is any kind of common key.
-    ``passing`` may thin out pairs (a, b) before their sets are compared."""
-    fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-
+    place. ``places`` has node, n (the set's size), shingle, which is any kind of common key, and
+    rest: no more shingles than this are shared with a set that is first met here. ``passing``
+    may thin out pairs (a, b) before their sets are compared."""
     def pairs(found: DataFrame) -> DataFrame:
-        return passing(found.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        return passing(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     mark = F.xxhash64("node", "shingle")
     centres = places.groupBy("shingle").agg(
         F.min_by(F.struct("node", "n"), mark).alias("low"), F.max_by(F.struct("node", "n"), mark).alias("high")).where("low != high")
     centres = centres.select("shingle", F.explode(F.array("low", "high")).alias("one"))
-    stars = (places.join(centres, "shingle").where("node != one.node")
-             .select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("one.node").alias("b"), F.col("one.n").alias("nb")))
-    links = scratch.save(_overlap(pairs(stars), sets, percent))
+    stars = places.join(centres, "shingle").where(
+        (F.col("node") != F.col("one.node")) & (F.least("n", "one.n") * 100 >= F.greatest("n", "one.n") * percent))
+    links = scratch.save(_overlap(pairs(stars.select(F.col("node").alias("a"), F.col("one.node").alias("b"))), sets, percent))
     joined = scratch.save(connected_components(links, scratch))
 
     # Now every pair between components that share a first shingle.
     placed = places.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = scratch.save(placed.join(mixed.select("shingle"), "shingle"))
-    sides = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    a, b = (sides.withColumnsRenamed({"component": f"c{x}", "low": f"low_{x}", "high": f"high_{x}"}) for x in "ab")
-    near = (F.col("high_a") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low_a") * percent)
-    across = (a.join(b, (a["shingle"] == b["shingle"]) & (F.col("ca") < F.col("cb")) & near).select(a["shingle"], "ca", "cb")
-              .join(placed.select("shingle", F.col("component").alias("ca"), F.col("node").alias("a"), F.col("n").alias("na")), ["shingle", "ca"])
-              .join(placed.select("shingle", F.col("component").alias("cb"), F.col("node").alias("b"), F.col("n").alias("nb")), ["shingle", "cb"]))
-    more = _overlap(pairs(across), sets, percent)
+    placed = scratch.save(placed.join(mixed.select("shingle"), "shingle").join(sets.select("node", *FLAGS), "node"))
+    more = _overlap(pairs(_across(placed, percent)), sets, percent)
     whole = scratch.save(connected_components(
         more.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch))
     scratch.drop(links, joined, placed)
@@ -246,7 +279,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
               .groupBy("part").applyInArrow(_sum_shared, "set long, shared long"))
     classes = described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     chosen = classes.join(shared, "set").where(F.col("shared") > F.floor(F.col("n") * MORE_PERCENT / 100)).select("id")
-    sets = scratch.save(docs.join(chosen, "id").mapInArrow(_write_sets(words), "node long, shingles array<long>"))
+    sets = scratch.save(docs.join(chosen, "id").mapInArrow(_write_sets(words), SETS))
 
     common = scratch.save(sets.mapInArrow(_send_counts(parts), "part int, token binary, n binary")
                           .groupBy("part").applyInArrow(_common(COMMON_TEXTS), "shingle long"))
@@ -260,7 +293,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
         "node", n.alias("n"), F.slice(F.concat(rare, late), F.lit(1), first).alias("one"),
         F.slice(F.concat(_by_other_hash(rare), _by_other_hash(late)), F.lit(1), first).alias("two")))
 
-    places = orders.select("node", "n", F.explode("one").alias("shingle"))
+    places = orders.select("node", "n", F.posexplode("one").alias("place", "shingle")).select(
+        "node", "n", "shingle", (F.col("n") - F.col("place")).alias("rest"))
     two = orders.select("node", "two")
 
     def share_other(pairs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm import packed
-from scrubline.llm.jaccard import link_places, set_keys, shingle_sets
+from scrubline.llm.jaccard import FLAGS, SETS, link_places, set_flags, set_keys, shingle_sets
 from scrubline.llm.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -64,8 +64,9 @@ def _sets(words: int):
                 _, _, _, hashes, at = _split(rows, words)
                 keys = set_keys(hashes, at)
                 one = np.unique(keys, return_index=True)[1]
-                shingles = packed.list_array(hashes.view(np.int64), at).take(pa.array(one))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[one].view(np.int64)), shingles], names=["node", "shingles"])
+                columns = [packed.list_array(hashes.view(np.int64), at), *set_flags(hashes, at)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[one].view(np.int64)), *(c.take(pa.array(one)) for c in columns)], names=["node", "shingles", *FLAGS])
 
     return sets
 
@@ -87,9 +88,10 @@ def repeated_paragraphs(docs: DataFrame, *, key: str = "doc_id", text: str = "te
     shared = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("shingle")
     places = scratch.save(places.join(shared, "shingle").select("node", "n", "id", "shingle"))
     holders = places.select("id").distinct()
-    sets = scratch.save(docs.join(holders, "id").mapInArrow(_sets(words), "node long, shingles array<long>")
-                        .join(places.select("node").distinct(), "node").groupBy("node").agg(F.first("shingles").alias("shingles")))
-    clusters = link_places(places.drop("id"), sets, percent, scratch)
+    sets = scratch.save(docs.join(holders, "id").mapInArrow(_sets(words), SETS)
+                        .join(places.select("node").distinct(), "node").groupBy("node")
+                        .agg(*(F.first(c).alias(c) for c in ["shingles", *FLAGS])))
+    clusters = link_places(places.drop("id").withColumn("rest", F.col("n")), sets, percent, scratch)
     scratch.drop(places, sets)
     first = found.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     heads = first.groupBy("cluster").agg(F.min(F.struct("id", "paragraph")).alias("head"), F.count("*").alias("members")).where("members > 1")

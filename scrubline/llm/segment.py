@@ -36,8 +36,9 @@ class Pieces(NamedTuple):
 
     text: list[bytes]
     byte_ids: np.ndarray
-    #: By length in bytes: sorted hashes, their ids and log-probabilities.
-    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    #: By length in bytes: sorted hashes, their ids and log-probabilities, and which upper 16 bits
+    #: occur among the hashes.
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def load_pieces(path: str) -> Pieces:
@@ -60,7 +61,9 @@ def load_pieces(path: str) -> Pieces:
         starts = np.arange(len(ids)) * n
         hashes = packed.span_hash(packed.prefix_hash(data), starts, starts + n)
         order = np.argsort(hashes)
-        by_length[n] = hashes[order], ids[order], np.log([weight[i] / total for i in ids[order]])
+        upper = np.zeros(1 << 16, bool)
+        upper[hashes >> np.uint64(48)] = True
+        by_length[n] = hashes[order], ids[order], np.log([weight[i] / total for i in ids[order]]), upper
     return Pieces(text, byte_ids, by_length)
 
 
@@ -77,11 +80,13 @@ class Lattice:
             long[data[starts] >= least] = n
         whole = np.zeros(len(starts), bool)
         tail, head, piece, chance = [], [], [], []
-        for n, (hashes, ids, logs) in sorted(pieces.by_length.items(), reverse=True):
+        for n, (hashes, ids, logs, upper) in sorted(pieces.by_length.items(), reverse=True):
             fit = np.flatnonzero(room >= n)
             if not len(fit):
                 continue
             h = packed.span_hash(sums, starts[fit], starts[fit] + n)
+            likely = upper[h >> np.uint64(48)]
+            fit, h = fit[likely], h[likely]
             found = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
             hit = hashes[found] == h
             fit, found = fit[hit], found[hit]

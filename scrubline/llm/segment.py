@@ -24,8 +24,8 @@ from scrubline.llm import packed
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
-#: Bytes of text drawn at once, for each of which a task needs about 150 bytes of memory.
-BLOCK_BYTES = 512 << 10
+#: Bytes of text drawn at once, for each of which a task needs about 200 bytes of memory.
+BLOCK_BYTES = 256 << 10
 _SPACE = 0x20
 #: Log-probability of spelling a character that has no piece in bytes.
 _SPELT = -12.0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm import decontaminate, jaccard, segment, substrings, toxicity
+from scrubline.llm.rows import ROW, number_rows
 from scrubline.llm.scratch import Scratch
 
 
@@ -27,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of every group of near copies."""
-    kept = jaccard.near_copies(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, docs["doc_id"] == kept["__kept"], "left_semi")
+    """Keep one document of every group of near copies: that of smallest id. Ids may repeat or be null."""
+    rows = number_rows(docs)
+    kept = jaccard.near_copies(rows, key=ROW).where(F.col(ROW) == F.col("component_id")).select(F.col(ROW).alias("__kept"))
+    return rows.join(kept, rows[ROW] == kept["__kept"], "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm import exchange, packed
+from scrubline.llm.rows import ROW, number_rows
 
 SIZE = 100
 #: Places a part has in the filter of repeated hashes, and the most that all parts have. A full
@@ -311,16 +312,17 @@ def _covered(rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
 
 
 def _with_spans(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    spans = find_repeats(docs, key, text, size).select(
+    docs = number_rows(docs, key, text)
+    spans = find_repeats(docs, ROW, text, size).select(
         F.col("id").alias("__repeat_id"), F.col("starts").alias("__repeat_starts"), F.col("ends").alias("__repeat_ends"))
     none = F.array().cast("array<long>")
-    return docs.join(spans, docs[key] == spans["__repeat_id"], "left").drop("__repeat_id").withColumns(
+    return docs.join(spans, docs[ROW] == spans["__repeat_id"], "left").drop("__repeat_id", ROW).withColumns(
         {c: F.coalesce(c, none) for c in ("__repeat_starts", "__repeat_ends")})
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
     """The same rows and columns, with repeated spans cut from the text. A character goes only if
-    all its bytes repeat."""
+    all its bytes repeat. Keys may repeat or be null: of equal rows, one keeps its text."""
     columns, schema = docs.columns, docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,3 +25,11 @@ def test_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     assert all(left[i] == clean[i] for i in range(30))
     assert left[32].strip().endswith("other words") and left[33] is None and left[34] == ""
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(left)
+
+
+def test_repeated_rows_leave_one_with_its_text(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(4)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(1, texts[1])] * 2, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect())) == list(enumerate(texts))

@@ -45,3 +45,11 @@ def test_cut_texts_stay_valid_and_other_columns_stay(spark):
     rows = {r.doc_id: r for r in substrings.remove_repeats(df).collect()}
     assert rows[1].text == "aé" and rows[2].text == "bc" and rows[3].text is None and rows[2]._id == "q"
     assert substrings.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_of_repeated_rows_one_keeps_its_text(spark):
+    text, other = ("".join(random.Random(i).choices("abcdefgh ", k=300)) for i in range(2))
+    df = spark.createDataFrame([(1, text), (1, text), (2, "short"), (2, "short"), (3, other), (3, text + other)], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.text) for r in substrings.remove_repeats(df.repartition(3)).collect())
+    assert rows[:4] == [(1, ""), (1, text), (2, "short"), (2, "short")]
+    assert rows[4:] == [(3, ""), (3, other)]

@@ -33,3 +33,12 @@ def test_repeated_rows_leave_one_with_its_text(spark, tmp_path):
     for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats):
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(map(tuple, docs.collect())) == list(enumerate(texts))
+
+
+def test_documents_without_id_stay(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(5)]
+    docs = spark.createDataFrame([(7, texts[0]), (None, texts[0]), *((None, t) for t in texts[1:]), (None, None)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, str(tmp_path))
+    left = [tuple(r) for r in docs.collect()]
+    assert len(left) == 6 and set(left) == {(7, texts[0]), *((None, t) for t in texts[1:]), (None, None)}

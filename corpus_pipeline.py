@@ -28,9 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies: that of smallest id. Ids may repeat or be null."""
+    """Keep one document of every group of near copies: that of smallest id. Ids may repeat or be null.
+    Near copies have 80 % of their runs of five words in common."""
     rows = number_rows(docs)
-    kept = jaccard.near_copies(rows, key=ROW).where(F.col(ROW) == F.col("component_id")).select(F.col(ROW).alias("__kept"))
+    kept = jaccard.near_copies(rows, key=ROW, words=5, percent=80).where(
+        F.col(ROW) == F.col("component_id")).select(F.col(ROW).alias("__kept"))
     return rows.join(kept, rows[ROW] == kept["__kept"], "left_semi").select(docs.columns)
 
 

@@ -42,3 +42,10 @@ def test_documents_without_id_stay(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     left = [tuple(r) for r in docs.collect()]
     assert len(left) == 6 and set(left) == {(7, texts[0]), *((None, t) for t in texts[1:]), (None, None)}
+
+
+def test_near_copies_share_four_fifths_of_their_runs_of_five_words(spark, tmp_path):
+    words = [f"w{j}" for j in range(96)]
+    texts = [" ".join("new" if j in changed else w for j, w in enumerate(words)) for changed in ((), (30, 70), (10, 30, 50, 70, 90))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()} == {0, 2}

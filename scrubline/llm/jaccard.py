@@ -111,10 +111,9 @@ def _send_first(k: int, percent: int, parts: int):
     def flush(shingles: list[np.ndarray], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         token, key, first, shared = _distinct_pairs(np.concatenate(shingles), np.concatenate(sets))
         yield exchange.scatter(exchange.part_of(token[first], parts), token=token[first],
-                               key=np.where(shared, np.uint64(0), key[first]), n=np.zeros(len(first), np.uint16))
+                               key=np.where(shared, np.uint64(0), key[first]), n=np.zeros(len(first), np.uint32))
         key, n = np.unique(key[np.repeat(shared, np.diff(np.append(first, len(token))))], return_counts=True)
-        yield exchange.scatter(exchange.part_of(key, parts), token=np.zeros(len(key), np.uint64), key=key,
-                               n=np.minimum(n, 65535).astype(np.uint16))
+        yield exchange.scatter(exchange.part_of(key, parts), token=np.zeros(len(key), np.uint64), key=key, n=n.astype(np.uint32))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles: list[np.ndarray] = []
@@ -145,19 +144,19 @@ def _count_shared(parts: int):
 
 
 def _shared_in_part(table: pa.Table, parts: int) -> pa.RecordBatch:
-    token, key, n = (exchange.gather(table[c], t) for c, t in (("token", np.uint64), ("key", np.uint64), ("n", np.uint16)))
+    token, key, n = (exchange.gather(table[c], t) for c, t in (("token", np.uint64), ("key", np.uint64), ("n", np.uint32)))
     known, n = key[token == 0], n[token == 0]
     token, key, first, shared = _distinct_pairs(token[token != 0], key[token != 0])
     found = key[np.repeat(shared, np.diff(np.append(first, len(token))))]
     found = found[found != 0]
     keys, which = np.unique(np.concatenate([known, found]), return_inverse=True)
-    total = np.bincount(which, weights=np.concatenate([n, np.ones(len(found), np.uint16)]), minlength=len(keys))
-    return exchange.scatter(exchange.part_of(keys, parts), key=keys, n=np.minimum(total, 65535).astype(np.uint16))
+    total = np.bincount(which, weights=np.concatenate([n, np.ones(len(found), np.uint32)]), minlength=len(keys))
+    return exchange.scatter(exchange.part_of(keys, parts), key=keys, n=total.astype(np.uint32))
 
 
 def _sum_shared(table: pa.Table) -> pa.Table:
     keys, which = np.unique(exchange.gather(table["key"], np.uint64), return_inverse=True)
-    return pa.table({"set": keys.view(np.int64), "shared": np.bincount(which, weights=exchange.gather(table["n"], np.uint16)).astype(np.int64)})
+    return pa.table({"set": keys.view(np.int64), "shared": np.bincount(which, weights=exchange.gather(table["n"], np.uint32)).astype(np.int64)})
 
 
 def _write_sets(k: int):

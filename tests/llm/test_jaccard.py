@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from scrubline.llm import jaccard
 from scrubline.llm.components import connected_components
 from scrubline.llm.scratch import Scratch
@@ -52,3 +54,11 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links, Scratch(spark, "chain")).collect()}
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
+
+
+def test_very_long_texts_count_all_shingles_they_share():
+    text = " ".join(map(str, range(1_400_000)))
+    rows = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [text, text + " end"]})
+    sent = pa.Table.from_batches(jaccard._send_first(4, 85, 1)(iter([rows])))
+    shared = jaccard._sum_shared(jaccard._count_shared(1)(sent))["shared"].to_pylist()
+    assert len(shared) == 2 and min(shared) > 1_400_000 * jaccard.MORE_PERCENT // 100

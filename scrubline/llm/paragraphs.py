@@ -21,26 +21,24 @@ from scrubline.llm.scratch import Scratch
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 14, 4
-#: Shorter lines, such as headings, may repeat freely.
-LEAST_WORDS = 10
 _LINE = packed.byte_class((0x0A, 0x0A))
 
 
 def _split(rows: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number, words, shingles and their offsets of every line that is long enough."""
+    """Row, number, words, shingles and their offsets of every line with a word."""
     data, offsets = packed.text_bytes(rows.column("text"))
     starts, ends, by_text = packed.find_words(data, offsets, _LINE)
     row = np.repeat(np.arange(len(rows)), np.diff(by_text))
     number = np.arange(len(starts)) - by_text[:-1][row]
     tokens, _, _ = packed.find_words(data, offsets, packed.NOT_SPACE)
     n = np.searchsorted(tokens, ends) - np.searchsorted(tokens, starts)
-    pick = np.flatnonzero(n >= LEAST_WORDS)
+    pick = np.flatnonzero(n)
     lines = pa.array([data[a:b].tobytes().decode() for a, b in zip(starts[pick], ends[pick])], pa.string())
     hashes, at = shingle_sets(pa.RecordBatch.from_arrays([lines], names=["text"]), words)
     return row[pick], number[pick], n[pick], hashes, at
 
 
-def _describe(words: int):
+def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in packed.row_blocks(batch):
@@ -49,9 +47,13 @@ def _describe(words: int):
                 for i in range(BANDS * ROWS if len(row) else 0):
                     minima = np.minimum.reduceat((hashes ^ packed.mix(np.array([i + 1], np.uint64))) * np.uint64(0x9E3779B97F4A7C15), at[:-1])
                     keys[:, i // ROWS] = packed.mix(keys[:, i // ROWS] + minima + np.uint64(i))
+                # The smallest sets overlap enough with equal ones only, which need no bands to meet.
+                size = np.diff(at)
+                banded = size * 100 >= (size + 1) * percent
+                bands = packed.list_array(keys[banded].ravel().view(np.int64), np.concatenate([[0], np.cumsum(banded)]) * BANDS)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id").take(pa.array(row)), pa.array(number), pa.array(n_words), pa.array(np.diff(at)),
-                     pa.array(set_keys(hashes, at).view(np.int64)), packed.list_array(keys.ravel().view(np.int64), np.arange(len(row) + 1) * BANDS)],
+                    [rows.column("id").take(pa.array(row)), pa.array(number), pa.array(n_words), pa.array(size),
+                     pa.array(set_keys(hashes, at).view(np.int64)), bands],
                     names=["id", "paragraph", "n_words", "n", "node", "bands"])
 
     return describe
@@ -75,13 +77,14 @@ def repeated_paragraphs(docs: DataFrame, *, key: str = "doc_id", text: str = "te
                         percent: int = PERCENT) -> DataFrame:
     """Paragraphs that are nearly alike: key, paragraph (from 0), n_words, cluster, removed.
 
-    ``removed`` is false for the first of a cluster, by key and place. Lines of fewer than
-    ``LEAST_WORDS`` words and null texts have no part. Keys are whole numbers that do not repeat.
+    ``removed`` is false for the first of a cluster, by key and place. Short lines count
+    as well; ``n_words`` tells headings from long ones. Lines without words and null texts have no
+    part. Keys are whole numbers that do not repeat.
     """
     scratch = Scratch(docs.sparkSession, "paragraphs")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     found = scratch.save(docs.mapInArrow(
-        _describe(words), "id long, paragraph long, n_words long, n long, node long, bands array<long>"))
+        _describe(words, percent), "id long, paragraph long, n_words long, n long, node long, bands array<long>"))
     # Equal sets are one node; only nodes that share a band with another go on.
     nodes = found.groupBy("node").agg(F.first("n").alias("n"), F.min("id").alias("id"), F.first("bands").alias("bands"))
     places = nodes.select("node", "n", "id", F.posexplode("bands").alias("band", "value")).withColumn("shingle", F.xxhash64("band", "value"))

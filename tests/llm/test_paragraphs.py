@@ -7,7 +7,7 @@ def test_repeated_paragraphs_agree_with_all_pairs(spark):
     rng = random.Random(9)
     say = lambda n: [rng.choice("abcdefgh") + rng.choice("stuvwxyz") for _ in range(n)]
     shared = [say(60) for _ in range(4)]
-    texts = [None, "", "\n\n", "short line\nshort line"]
+    texts = [None, "", "\n\n", " \n", "short line\nshort line", "a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "z y x w v u t", "z y x w v u"]
     for i in range(40):
         copy = list(rng.choice(shared))
         if i % 3:
@@ -16,7 +16,7 @@ def test_repeated_paragraphs_agree_with_all_pairs(spark):
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, cluster string")
     got = {(r.doc_id, r.paragraph): (r.cluster, r.removed) for r in paragraphs.repeated_paragraphs(df).collect()}
     lines = {(i, j): p.split() for i, t in enumerate(texts) for j, p in enumerate(filter(None, (t or "").split("\n")))}
-    sets = {k: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for k, w in lines.items() if len(w) >= 10}
+    sets = {k: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for k, w in lines.items() if w}
     root = {k: k for k in sets}
 
     def find(k):

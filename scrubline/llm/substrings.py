@@ -7,8 +7,10 @@ difference cover of the places (two of every three), and all others, and all tie
 order by these ranks. Equal windows lie side by side in that order, and all but the earliest are
 repeats.
 
-Two things keep the buckets small. Stretches whose smallest hash occurs once in all texts cannot
-repeat and stay where they are. Of equal stretches only the earliest is sorted.
+Three things keep the buckets small. Stretches whose smallest hash occurs once in all texts cannot
+repeat and stay where they are. Of equal stretches only the earliest is sorted. Where a passage is
+so frequent that the different stretches around it would fill a bucket, their windows are parted and
+compared by the hash of all their bytes instead.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SIZE = 100
 #: Places a part has in the filter of repeated hashes, and the most that all parts have. A full
 #: filter sends more text to the buckets and changes no result.
 PART_PLACES, MOST_PLACES = 1 << 19, 1 << 28
+#: A smallest hash with more stretches is frequent. Results do not depend on it.
+FREQUENT = 1 << 14
 _SEND_BYTES = 4 << 20
 
 
@@ -59,7 +63,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
 
 
 def _send_hashes(size: int, parts: int):
-    """Each smallest hash of a task once, and whether it has several stretches there."""
+    """Each smallest hash of a task once, and about how many places it has there."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
@@ -78,7 +82,8 @@ def _send_hashes(size: int, parts: int):
 def _count_hashes(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
     value, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
     places = np.bincount(which, weights=1 + np.concatenate([f[1] for f in found]), minlength=len(value))
-    return exchange.scatter(exchange.part_of(value, parts), value=value, several=places > 1)
+    # The number's bits: 1 only for a single place.
+    return exchange.scatter(exchange.part_of(value, parts), value=value, bits=np.frexp(places)[1].astype(np.uint8))
 
 
 def _places(values: np.ndarray, parts: int, places: int) -> np.ndarray:
@@ -87,15 +92,18 @@ def _places(values: np.ndarray, parts: int, places: int) -> np.ndarray:
     return exchange.part_of(values, parts) * places + (within * np.uint64(places) >> np.uint64(32)).astype(np.int64)
 
 
-def _filter_of_part(parts: int, places: int):
+def _filter_of_part(parts: int, places: int, frequent: int):
+    """Of one part: flags for the hashes that repeat, and those that are frequent."""
     def repeated(table: pa.Table) -> pa.Table:
-        value, several = exchange.gather(table["value"], np.uint64), exchange.gather(table["several"], bool)
+        value, bits = exchange.gather(table["value"], np.uint64), exchange.gather(table["bits"], np.uint8)
         value, which = np.unique(value, return_inverse=True)
-        value = value[np.bincount(which, weights=1 + several) > 1]
+        most = np.bincount(which, weights=np.exp2(bits) - 1)
+        often, value = value[most > frequent], value[most > 1]
         part = table["part"][0].as_py()
         flags = np.zeros(places, bool)
         flags[_places(value, parts, places) - part * places] = True
-        return pa.table({"part": pa.array([part], pa.int32()), "flags": pa.array([np.packbits(flags).tobytes()])})
+        return pa.table({"part": pa.array([part], pa.int32()), "flags": pa.array([np.packbits(flags).tobytes()]),
+                         "frequent": pa.array([often.tobytes()])})
 
     return repeated
 
@@ -108,8 +116,37 @@ def _order_stretches(doc: np.ndarray, start: np.ndarray, content: np.ndarray) ->
     return order, first
 
 
+def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first and last place of all runs of neighbouring windows, given in order."""
+    new = np.concatenate([[True], (np.diff(start) != 1) | (np.diff(doc) != 0)])[: len(start)]
+    return doc[new], start[new], start[np.append(new[1:], True)[: len(start)]]
+
+
+def _rows(part: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """Packed rows with all columns of ``_SENT``; those not given are null."""
+    rows = exchange.scatter(part, **values)
+    return pa.RecordBatch.from_arrays(
+        [rows.column("part"), *(rows.column(c) if c in values else pa.nulls(len(rows), pa.binary()) for c in _SENT)], names=["part", *_SENT])
+
+
+#: A row holds stretches with their text, windows with their hashes, or spans known to repeat.
+_SENT = ("doc", "start", "last", "text", "window")
+
+
 def _send_stretches(size: int, parts: int, places: int, repeated: object):
-    """The text of stretches that may repeat. Later copies inside the task are repeats at once."""
+    """The text of stretches that may repeat, and the windows of those with a frequent hash. Later
+    copies inside the task are repeats at once."""
+    def windows(texts: np.ndarray, at: np.ndarray, doc: np.ndarray, start: np.ndarray, last: np.ndarray) -> Iterator[pa.RecordBatch]:
+        n = last - start + 1
+        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        begin, doc, start = np.repeat(at, n) + step, np.repeat(doc, n), np.repeat(start, n) + step
+        window = packed.span_hash(packed.prefix_hash(texts), begin, begin + size)
+        order, first = _order_stretches(doc, start, window)
+        own = order[first]
+        yield _rows(exchange.part_of(window[own], parts), doc=doc[own], start=start[own], window=window[own])
+        doc, start, last = _runs(doc[order[~first]], start[order[~first]])
+        yield _rows(exchange.part_of(packed.mix(doc.view(np.uint64)), parts), doc=doc, start=start, last=last)
+
     def flush(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         value, content, doc, start, last = (np.concatenate([h[i] for h in held]) for i in range(5))
         texts = np.concatenate([h[5] for h in held])
@@ -119,17 +156,23 @@ def _send_stretches(size: int, parts: int, places: int, repeated: object):
         part = exchange.part_of(value, parts)
         later = order[~first]
         first = order[first]
+        often = np.isin(value[first], np.frombuffer(repeated.value[1], np.uint64))
+        if often.any():
+            own = first[often]
+            yield from windows(texts, at[own], doc[own], start[own], last[own])
+            first = first[~often]
         first = first[np.argsort(part[first], kind="stable")]
         picked = np.repeat(at[first] - (np.cumsum(length[first]) - length[first]), length[first]) + np.arange(length[first].sum())
         sent = exchange.scatter(part[first], doc=doc[first], start=start[first], last=last[first])
         text = exchange.scatter(np.repeat(part[first], length[first]), text=texts[picked])
-        yield pa.RecordBatch.from_arrays([*sent.columns, text.column("text")], names=[*sent.schema.names, "text"])
-        known = exchange.scatter(part[later], doc=doc[later], start=start[later], last=last[later])
-        yield pa.RecordBatch.from_arrays([*known.columns, pa.nulls(len(known), pa.binary())], names=[*known.schema.names, "text"])
+        yield pa.RecordBatch.from_arrays([*sent.columns, text.column("text"), pa.nulls(len(sent), pa.binary())], names=["part", *_SENT])
+        # Known repeats need no comparison, so they are spread by document.
+        part = exchange.part_of(packed.mix(doc[later].view(np.uint64)), parts)
+        yield _rows(part, doc=doc[later], start=start[later], last=last[later])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        filter_ = np.frombuffer(repeated.value, np.uint8)
+        filter_ = np.frombuffer(repeated.value[0], np.uint8)
         for batch in batches:
             for rows in packed.row_blocks(batch):
                 data, offsets = packed.text_bytes(rows.column("text"))
@@ -233,7 +276,8 @@ def repeated_windows(text: np.ndarray, window: np.ndarray, size: int) -> np.ndar
 def _sort_bucket(size: int, parts: int):
     """Of one bucket: the spans of bytes that repeat, by document."""
     def sort(table: pa.Table) -> pa.Table:
-        known = table.filter(pa.compute.is_null(table["text"]))
+        known = table.filter(pa.compute.and_(pa.compute.is_null(table["text"]), pa.compute.is_null(table["window"])))
+        windows = table.filter(pa.compute.is_valid(table["window"]))
         table = table.filter(pa.compute.is_valid(table["text"]))
         doc, start, last = (exchange.gather(table[c], np.int64) for c in ("doc", "start", "last"))
         text = exchange.gather(table["text"], np.uint8)
@@ -243,6 +287,9 @@ def _sort_bucket(size: int, parts: int):
         order, first = _order_stretches(doc, start, content)
         spans = [(doc[order[~first]], start[order[~first]], last[order[~first]])]
         spans.append(tuple(exchange.gather(known[c], np.int64) for c in ("doc", "start", "last")))
+        at_doc, at_start = (exchange.gather(windows[c], np.int64) for c in ("doc", "start"))
+        seen, earliest = _order_stretches(at_doc, at_start, exchange.gather(windows["window"], np.uint64))
+        spans.append(_runs(at_doc[seen[~earliest]], at_start[seen[~earliest]]))
         own = order[first]
         if len(own):
             begin = np.cumsum(length[own]) - length[own]
@@ -279,6 +326,20 @@ def _spans_by_document(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "starts": packed.list_array(start[heads], at), "ends": packed.list_array(ends, at)})
 
 
+def _candidates(docs: DataFrame, size: int, parts: int, frequent: int) -> DataFrame:
+    """All that may repeat in the texts, packed by bucket."""
+    places = max(8, min(PART_PLACES, MOST_PLACES // parts) // 8 * 8)
+    flags = (docs.mapInArrow(_send_hashes(size, parts), "part int, value binary, bits binary")
+             .groupBy("part").applyInArrow(_filter_of_part(parts, places, frequent), "part int, flags binary, frequent binary"))
+    # All flags together never take more than MOST_PLACES bits.
+    filter_, often = np.zeros((parts, places // 8), np.uint8), []
+    for part, bits, values in flags.toLocalIterator():
+        filter_[part] = np.frombuffer(bits, np.uint8)
+        often.append(bytes(values))
+    repeated = docs.sparkSession.sparkContext.broadcast((filter_.tobytes(), b"".join(often)))
+    return docs.mapInArrow(_send_stretches(size, parts, places, repeated), "part int, " + ", ".join(f"{c} binary" for c in _SENT))
+
+
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
     """Rows (id, starts, ends): for each text with repeats, the spans of bytes that lie in a string
     of ``size`` bytes which starts earlier too: in a text of smaller key, or further to the front.
@@ -286,18 +347,9 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     Overlapping occurrences count, and touching spans are one. Keys are whole numbers that do not
     repeat. Strings never reach from one text into the next. Null texts are empty.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     parts = exchange.part_count(docs)
-    places = max(8, min(PART_PLACES, MOST_PLACES // parts) // 8 * 8)
-    flags = (docs.mapInArrow(_send_hashes(size, parts), "part int, value binary, several binary")
-             .groupBy("part").applyInArrow(_filter_of_part(parts, places), "part int, flags binary"))
-    # All flags together never take more than MOST_PLACES bits.
-    filter_ = np.zeros((parts, places // 8), np.uint8)
-    for part, bits in flags.toLocalIterator():
-        filter_[part] = np.frombuffer(bits, np.uint8)
-    repeated = spark.sparkContext.broadcast(filter_.tobytes())
-    return (docs.mapInArrow(_send_stretches(size, parts, places, repeated), "part int, doc binary, start binary, last binary, text binary")
+    return (_candidates(docs, size, parts, FREQUENT)
             .groupBy("part").applyInArrow(_sort_bucket(size, parts), "part int, doc binary, start binary, end binary")
             .groupBy("part").applyInArrow(_spans_by_document, "id long, starts array<long>, ends array<long>"))
 

@@ -33,8 +33,9 @@ def test_removed_bytes_agree_with_a_plain_scan(spark, tmp_path, monkeypatch):
     texts = made_up()
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, starts string")
     df.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    for part_bytes in (4 << 20, 3000):
+    for part_bytes, frequent in ((4 << 20, 1 << 14), (3000, 1 << 14), (3000, 1), (3000, 8)):
         monkeypatch.setattr(substrings.exchange, "PART_BYTES", part_bytes)
+        monkeypatch.setattr(substrings, "FREQUENT", frequent)
         got = {r.doc_id: tuple(r)[1:] for r in substrings.document_repeats(spark, str(tmp_path)).collect()}
         assert got == by_hand(texts)
 
@@ -53,3 +54,13 @@ def test_of_repeated_rows_one_keeps_its_text(spark):
     rows = sorted((r.doc_id, r.text) for r in substrings.remove_repeats(df.repartition(3)).collect())
     assert rows[:4] == [(1, ""), (1, text), (2, "short"), (2, "short")]
     assert rows[4:] == [(3, ""), (3, other)]
+
+
+def test_a_passage_of_all_texts_does_not_fill_one_bucket(spark):
+    rng = random.Random(6)
+    say = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    passage = say(300)
+    df = spark.createDataFrame([(i, say(120) + passage + say(120)) for i in range(2000)], "id long, text string").repartition(4)
+    sent = substrings._candidates(df, 100, 50, 100).selectExpr("part", "coalesce(length(text), 0) + coalesce(length(window), 0) AS n")
+    sizes = [r.n for r in sent.groupBy("part").agg({"n": "sum"}).toDF("part", "n").collect()]
+    assert len(sizes) == 50 and max(sizes) < 2 * sum(sizes) / 50

@@ -94,17 +94,23 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-@lru_cache(maxsize=4)
+_KEPT = 1 << 19
+
+
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_powers = lru_cache(maxsize=4)(_powers)
+
+
 def powers(n: int, inverse: bool = False) -> np.ndarray:
-    """The first n powers of the hash's base, or of its inverse, modulo 2^64."""
-    size = 1 << max(22, int(n).bit_length())
-    return _powers(pow(_BASE, -1, 1 << 64) if inverse else _BASE, size)[:n]
+    """The first n powers of the hash's base, or of its inverse, modulo 2^64. Only a small table
+    is kept, as a worker would hold a large one for good."""
+    base = pow(_BASE, -1, 1 << 64) if inverse else _BASE
+    return _kept_powers(base, _KEPT)[:n] if n <= _KEPT else _powers(base, n)
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from scrubline.llm import packed
 from scrubline.llm.scratch import Scratch
 
-#: Bytes of an n-gram; texts are lower-cased UTF-8.
+#: Characters of an n-gram.
 GRAMS = (4, 6)
+#: Bytes of text that a task takes apart at a time.
+BLOCK_BYTES = 256 << 10
 SLOT_BITS = 20
 #: The model is fitted on about so many labelled texts, chosen by the hash of their key.
 FIT_ROWS = 20_000
@@ -41,10 +43,13 @@ def _slots(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = packed.text_bytes(rows.column("text"))
     data = packed.lower(data)
     data = np.where(packed.NOT_SPACE[data], data, 32).astype(np.uint8)
-    sums, row = packed.prefix_hash(data), np.repeat(np.arange(len(rows)), np.diff(offsets))
+    # Every byte but a continuation of UTF-8 starts a character.
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    by_text, edges = np.searchsorted(starts, offsets), np.append(starts, len(data))
+    sums, row = packed.prefix_hash(data), np.repeat(np.arange(len(rows)), np.diff(by_text))
     for n in GRAMS:
-        start = np.flatnonzero(packed.within_text(offsets, n))
-        yield row[start], (packed.span_hash(sums, start, start + n) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        first = np.flatnonzero(packed.within_text(by_text, n))
+        yield row[first], (packed.span_hash(sums, edges[first], edges[first + n]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _features(rows: pa.RecordBatch, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +67,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many clean and toxic texts of this task hold each slot."""
     counts, texts = np.zeros((2, 1 << SLOT_BITS), np.int32), np.zeros(2, np.int64)
     for batch in batches:
-        for rows in packed.row_blocks(batch):
+        for rows in packed.row_blocks(batch, limit=BLOCK_BYTES):
             toxic = rows.column("toxic").to_numpy().astype(np.int64)
             texts += np.bincount(toxic, minlength=2)
             row, slot = (np.concatenate(x) for x in zip(*_slots(rows)))
@@ -70,18 +75,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, slot = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
             for label in (0, 1):
                 counts[label] += np.bincount(slot[toxic[row] == label], minlength=1 << SLOT_BITS).astype(np.int32)
-    used = np.flatnonzero(counts.sum(axis=0) > 2)
-    yield pa.RecordBatch.from_pydict({"slot": [used.tolist()], "clean": [counts[0][used].tolist()], "toxic": [counts[1][used].tolist()],
-                                      "texts": [texts.tolist()]}, schema=_COUNTS)
+    yield pa.RecordBatch.from_pydict({"counts": [pa.compress(counts, codec="zstd", asbytes=True)], "texts": [texts]}, schema=_COUNTS)
 
 
-_COUNTS = pa.schema([("slot", pa.list_(pa.int64())), ("clean", pa.list_(pa.int64())), ("toxic", pa.list_(pa.int64())), ("texts", pa.list_(pa.int64()))])
+_COUNTS = pa.schema([("counts", pa.binary()), ("texts", pa.list_(pa.int64()))])
 
 
 def _read(places: np.ndarray):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in packed.row_blocks(batch):
+            for rows in packed.row_blocks(batch, limit=BLOCK_BYTES):
                 row, place = _features(rows, places)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("toxic").cast(pa.int32()), packed.list_array(place, np.searchsorted(row, np.arange(len(rows) + 1)), pa.int64())],
@@ -118,13 +121,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = FIT
     sample = scratch.save(docs.select(key, "text").where(chosen).join(labels.where(chosen), key)
                           .select("text", "toxic").repartition(_FIT_TASKS))
     counts, texts = np.zeros((2, 1 << SLOT_BITS)), np.zeros(2)
-    # At most one row for each of a few tasks.
-    counted = sample.coalesce(_FIT_TASKS).mapInArrow(_count, "slot array<long>, clean array<long>, toxic array<long>, texts array<long>").toArrow()
-    for batch in counted.to_batches():
-        slots = batch.column("slot").flatten().to_numpy()
-        for label, name in enumerate(("clean", "toxic")):
-            counts[label] += np.bincount(slots, weights=batch.column(name).flatten().to_numpy(), minlength=1 << SLOT_BITS)
-        texts += batch.column("texts").flatten().to_numpy().reshape(-1, 2).sum(axis=0)
+    # One row for each of a few tasks.
+    for r in sample.coalesce(_FIT_TASKS).mapInArrow(_count, "counts binary, texts array<long>").collect():
+        counts += np.frombuffer(pa.decompress(r.counts, 8 << SLOT_BITS, codec="zstd", asbytes=True), np.int32).reshape(2, -1)
+        texts += r.texts
     share_of = (counts + 1) / (texts[:, None] + 2)
     ratios = np.log(share_of[1] / share_of[0])
     sure = np.abs(ratios) > SURE * np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
@@ -146,7 +146,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", name: str = "toxici
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in packed.row_blocks(batch, text):
+            for rows in packed.row_blocks(batch, text, BLOCK_BYTES):
                 only = pa.RecordBatch.from_arrays([rows.column(text)], names=["text"])
                 row, place = _features(only, model.places)
                 total = model.bias + np.bincount(row, weights=model.weights[place], minlength=len(rows))

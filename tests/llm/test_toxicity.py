@@ -34,3 +34,24 @@ def test_odd_rows_have_a_score_and_an_unlabelled_table_still_works(spark):
         scores = [r.toxicity for r in toxicity.score(odd, toxicity.fit(odd, labelled)).collect()]
         assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
     assert toxicity.score(odd.limit(0), toxicity.fit(odd, labels)).count() == 0
+
+
+def test_features_are_runs_of_characters():
+    import pyarrow as pa
+
+    def slots(texts):
+        rows = pa.RecordBatch.from_pydict({"text": texts})
+        return [set(zip(row.tolist(), slot.tolist())) for row, slot in toxicity._slots(rows)]
+
+    texts = ["Größe\t🙂 ab", None, "abc", "", "größe 🙂 AB", "éééé"]
+    for n, got in zip(toxicity.GRAMS, slots(texts)):
+        def slot_of(gram):
+            return next(iter(slots([gram])[toxicity.GRAMS.index(n)]))[1]
+
+        assert got == {(i, slot_of(t[j:j + n])) for i, t in enumerate(texts) for j in range(len(t or "") - n + 1)}
+
+
+def test_counts_do_not_depend_on_how_rows_are_spread(spark):
+    df = made_up(spark, 200)
+    models = [toxicity.fit(df.repartition(n), df) for n in (1, 7)]
+    assert (models[0].places == models[1].places).all()

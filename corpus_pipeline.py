@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likelier toxic than not. Documents without text stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
     scored = toxicity.score(docs, toxicity.fit(docs, labels), name="__toxicity")
-    return scored.where("__toxicity < 0.5").drop("__toxicity")
+    return scored.where("__toxicity < 0.5 OR coalesce(text, '') = ''").drop("__toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,6 +64,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder of tables."""
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = scratch.save(stage(spark, docs, folder))
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        before, docs = docs, scratch.save(stage(spark, docs, folder))
+        if i:
+            scratch.drop(before)
     return STAGES[-1][1](spark, docs, folder)

@@ -29,6 +29,8 @@ FIT_ROWS = 20_000
 #: Standard errors that a log-count ratio must lie from 0.
 SURE = 4.0
 _FIT_TASKS = 8
+#: Features that a gradient step reads at a time.
+_PART = 1 << 19
 
 
 class Model(NamedTuple):
@@ -87,24 +89,32 @@ def _read(places: np.ndarray):
             for rows in packed.row_blocks(batch, limit=BLOCK_BYTES):
                 row, place = _features(rows, places)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("toxic").cast(pa.int32()), packed.list_array(place, np.searchsorted(row, np.arange(len(rows) + 1)), pa.int64())],
+                    [rows.column("toxic").cast(pa.int32()), packed.list_array(place, np.searchsorted(row, np.arange(len(rows) + 1)), pa.int32())],
                     names=["toxic", "places"])
 
     return read
 
 
-def _logistic(rows: np.ndarray, places: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Weights of a ridge-penalised logistic regression, by gradient steps scaled for each weight."""
+def _logistic(starts: np.ndarray, places: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Weights of a ridge-penalised logistic regression, by gradient steps scaled for each weight.
+
+    Text i has the features ``places[starts[i]:starts[i + 1]]``. Texts are read a part at a time, so
+    little more than the places is in memory.
+    """
     n, bias = len(toxic), len(ratios)
-    rows, places = np.concatenate([rows, np.arange(n)]), np.concatenate([places, np.full(n, bias)])
-    scale = np.append(ratios, 1.0)
-    value = scale[places]
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(places), _PART)), n))
+    counts, scale = np.diff(starts), np.append(ratios, 1.0)
     weight, mean, square = np.zeros((3, bias + 1))
     weight[bias] = np.log((toxic.sum() + 1) / (n - toxic.sum() + 1))
     for step in range(1, steps + 1):
-        total = np.bincount(rows, weights=value * weight[places], minlength=n)
-        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic
-        slope = np.bincount(places, weights=error[rows] * value, minlength=bias + 1) / n + 1e-5 * weight
+        slope, scaled = np.zeros(bias + 1), weight * scale
+        for first, end in zip(cuts, cuts[1:]):
+            held, row = places[starts[first]:starts[end]], np.repeat(np.arange(end - first), counts[first:end])
+            total = scaled[bias] + np.bincount(row, weights=scaled[held], minlength=end - first)
+            error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic[first:end]
+            slope += np.bincount(held, weights=error[row], minlength=bias + 1)
+            slope[bias] += error.sum()
+        slope = slope * scale / n + 1e-5 * weight
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weight -= 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return (weight * scale)[:bias], float(weight[bias])
@@ -130,11 +140,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = FIT
     sure = np.abs(ratios) > SURE * np.sqrt(1 / (counts[1] + 1) + 1 / (counts[0] + 1))
     places = np.zeros(1 << SLOT_BITS, np.int32)
     places[sure] = np.arange(1, sure.sum() + 1)
-    read = sample.mapInArrow(_read(places), "toxic int, places array<long>").toArrow().combine_chunks()
-    toxic = read["toxic"].to_numpy().astype(float)
-    lists = read["places"].combine_chunks()
-    row = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy())) if len(toxic) else np.zeros(0, np.int64)
-    weights, bias = _logistic(row, lists.flatten().to_numpy(), ratios[sure], toxic) if len(toxic) else (np.zeros(sure.sum()), 0.0)
+    toxic, counts, held = [], [], []
+    for batch in sample.mapInArrow(_read(places), "toxic int, places array<int>").toArrow().to_batches():
+        toxic.append(batch.column("toxic").to_numpy().astype(float))
+        counts.append(np.diff(batch.column("places").offsets.to_numpy()))
+        held.append(batch.column("places").flatten().to_numpy())
+    weights, bias = np.zeros(sure.sum()), 0.0
+    if toxic:
+        weights, bias = _logistic(np.append(0, np.cumsum(np.concatenate(counts))), np.concatenate(held), ratios[sure], np.concatenate(toxic))
     scratch.drop(sample)
     return Model(places, weights, bias)
 

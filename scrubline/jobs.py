@@ -8,13 +8,14 @@ they return reads the published table back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline import storage
-from scrubline.operators import approx, fences, landing, models, quality, reports
+from scrubline import snapshots, storage
+from scrubline.operators import approx, changes, cube, fences, landing, models, quality, reports
 from scrubline.operators import inject as faults
 from scrubline.operators import missing as mv
 from scrubline.operators.casting import enforce_types as cast_columns
@@ -24,11 +25,14 @@ from scrubline.operators.derive import derive_net_revenue as add_net_revenue
 from scrubline.operators.derive import net_revenue as net_revenue_of
 from scrubline.operators.outliers import iqr_fence, remove_outliers
 from scrubline.operators.parsing import parse_dates as parse_date_column
+from scrubline.operators.parsing import recovered_dates
 from scrubline.operators.standardise import standardise_text as standardise_labels
 from scrubline.plans import publish, resume
 from scrubline.plans.generate import RAW_COLUMNS, dirty_sales
-from scrubline.plans.recipe import LABEL_COLUMNS, MISSING_PLAN, clean_columns, clean_sales_session
-from scrubline.sources import csv_lines
+from scrubline.plans.cleaner import AuditRecord, Cleaner
+from scrubline.plans.recipe import CLEAN_COLUMNS, LABEL_COLUMNS, MISSING_PLAN, Plan, clean_columns, clean_sales_session
+from scrubline.snapshots import Publication
+from scrubline.sources import csv_lines, csv_tables
 from scrubline.sources.tables import landed_orders, read_table
 
 
@@ -59,31 +63,69 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_run(spark, folder, with_audit=False)[0]
 
 
-def publish_clean_run(spark: SparkSession, folder: str, name: str = "clean_sales",
-                      lines: DataFrame | None = None) -> dict[str, str]:
-    """Write the clean table, its audit trail and its quality summary."""
-    clean, audit, summary, _ = clean_run(spark, folder, lines)
-    paths = {k: storage.output_path(spark, name, storage.source_key(folder), k) for k in ("orders", "audit", "quality_summary")}
-    clean.write.mode("overwrite").parquet(paths["orders"])
-    audit.coalesce(1).write.mode("overwrite").parquet(paths["audit"])
-    summary.coalesce(1).write.mode("overwrite").parquet(paths["quality_summary"])
-    return paths
+def published_at(spark: SparkSession, folder: str, name: str = "clean_sales") -> str:
+    """Where runs over this folder publish: read it with ``snapshots.read(spark, here, "orders")``."""
+    return storage.output_path(spark, name, storage.source_key(folder))
+
+
+def write_clean_run(publication: Publication, lines: DataFrame, plan: Plan = Plan(),
+                    on_record: Callable[[AuditRecord], None] | None = None) -> dict[str, DataFrame]:
+    """Clean the lines and write orders, audit and quality_summary. The orders are written once,
+    straight from the session, and their nulls are counted on the way."""
+    cleaner = clean_sales_session(lines, plan=plan, on_record=on_record)
+    try:
+        clean, written = clean_columns(cleaner.clean_frame()), Observation()
+        orders = publication.write("orders", clean.observe(written, *quality.null_cells(clean)))
+        return {"orders": orders, "audit": publication.write("audit", cleaner.audit_frame().coalesce(1)),
+                "quality_summary": publication.write("quality_summary", cleaner.summary_frame(sum(written.get.values())).coalesce(1))}
+    finally:
+        cleaner.close()
+
+
+def publish_clean_run(spark: SparkSession, folder: str, name: str = "clean_sales", lines: DataFrame | None = None,
+                      on_record: Callable[[AuditRecord], None] | None = None) -> dict[str, DataFrame]:
+    """Publish the clean orders with the audit trail and quality summary of the same run. Tables that
+    an earlier run published stay readable; a run that fails or stops publishes nothing."""
+    with Publication(spark, published_at(spark, folder, name)) as publication:
+        return write_clean_run(publication, landed_orders(spark, folder) if lines is None else lines, on_record=on_record)
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The standard recipe over all landed lines, published and read back."""
-    paths = publish_clean_run(spark, folder)
-    return spark.read.parquet(paths["orders"])
+    return publish_clean_run(spark, folder)["orders"]
 
 
 def clean_sales_audit(spark: SparkSession, folder: str) -> DataFrame:
-    paths = publish_clean_run(spark, folder)
-    return spark.read.parquet(paths["audit"]).orderBy("seq")
+    return publish_clean_run(spark, folder)["audit"].orderBy("seq")
 
 
 def clean_sales_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    paths = publish_clean_run(spark, folder)
-    return spark.read.parquet(paths["quality_summary"])
+    return publish_clean_run(spark, folder)["quality_summary"]
+
+
+class _Stopped(Exception):
+    pass
+
+
+def clean_sales_restart(spark: SparkSession, folder: str, earlier_than: str = "2025-01-01", stop_after: str = "outliers") -> DataFrame:
+    """What readers find while a cleaning run is stopped midway, and after its restart.
+
+    A run over the lines loaded before a day is published first. Then a run over all lines stops
+    after one of its steps and is started again. Both moments come from the published orders.
+    """
+    def stop(record: AuditRecord) -> None:
+        if record.step == stop_after:
+            raise _Stopped
+
+    lines, name = landed_orders(spark, folder), "clean_sales_restart"
+    publish_clean_run(spark, folder, name, lines.where(F.col("loaded_at") < F.lit(earlier_than).cast("timestamp_ntz")))
+    try:
+        publish_clean_run(spark, folder, name, lines, on_record=stop)
+    except _Stopped:
+        pass
+    found = snapshots.read(spark, published_at(spark, folder, name), "orders").select(F.lit("stopped").alias("moment"), "*")
+    publish_clean_run(spark, folder, name, lines)
+    return found.unionByName(snapshots.read(spark, published_at(spark, folder, name), "orders").select(F.lit("restarted").alias("moment"), "*"))
 
 
 # -- single operators over the landed lines ------------------------------------
@@ -249,9 +291,103 @@ def yearly_region_growth(spark: SparkSession, folder: str) -> DataFrame:
     return reports.yearly_region_growth(clean_orders(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.sales_cube(clean_orders(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each month's figures were at the end of every month since."""
+    cleaner = clean_sales_session(landed_orders(spark, folder))
+    try:
+        return changes.restated_months(cleaner.df).checkpoint()
+    finally:
+        cleaner.close()
+
+
+def clean_sales_changes(spark: SparkSession, folder: str, earlier_than: str = "2025-01-01") -> DataFrame:
+    """What changed in the clean orders between a run over the lines loaded before a day and one over all."""
+    lines = landed_orders(spark, folder)
+    with Publication(spark, published_at(spark, folder, "clean_sales_before")) as before:
+        old = write_clean_run(before, lines.where(F.col("loaded_at") < F.lit(earlier_than).cast("timestamp_ntz")))["orders"]
+    new = publish_clean_run(spark, folder)["orders"]
+    with Publication(spark, published_at(spark, folder, "clean_sales_changes")) as publication:
+        return publication.write("changes", changes.table_changes(old, new))
+
+
+PLANS = {
+    "standard": Plan(),
+    "drop_missing": Plan(missing={**MISSING_PLAN, "revenue": "drop", "quantity": "drop"}),
+    "no_negative_revenue": Plan(lower=0),
+    "keep_outliers": Plan(drop_outliers=False),
+}
+
+
+def cleaning_plan_comparison(spark: SparkSession, folder: str, plans: dict[str, Plan] = PLANS) -> DataFrame:
+    """Headline figures of the same orders under several cleaning plans, against the first plan's."""
+    storage.checkpoint_dir(spark)
+    rows = []
+    for name, plan in plans.items():
+        cleaner = clean_sales_session(landed_orders(spark, folder), plan=plan)
+        try:
+            rows.append((name, *reports.kpis(clean_columns(cleaner.clean_frame())).first()))
+        finally:
+            cleaner.close()
+    standard = rows[0][1]
+    return spark.createDataFrame([(*r, 100 * (r[1] / standard - 1) if standard else None) for r in rows],
+                                 "plan string, total_net_revenue double, orders bigint, avg_net_revenue double, top_region string, "
+                                 "top_product string, avg_rating double, net_change_pct double")
+
+
+# -- tables and files of other layouts -------------------------------------------
+
+def csv_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load stored CSV lines of unknown layout as a typed table, and report the columns found."""
+    rows, bad, names = csv_tables.split_table(read_table(spark, folder, "order_csv_lines", spread=True))
+    with Publication(spark, published_at(spark, folder, "csv_table")) as publication:
+        texts = publication.write("texts", rows)
+        types = csv_tables.infer_types(texts, names)
+        publication.write("rows", csv_tables.with_types(texts, types))
+        publication.write("quarantine", bad)
+    return spark.createDataFrame([(i, t.name, t.type, t.nulls, t.rows) for i, t in enumerate(types, 1)],
+                                 "position int, column_name string, column_type string, nulls bigint, rows bigint")
+
+
+def clean_csv_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Clean a folder of plain CSV files of orders by the standard recipe, and write the result as
+    CSV with a header to ``out``. Names and types come from the files, duplicates go by file order."""
+    orders = csv_tables.read_csv_files(spark, path).withColumnRenamed("discount_%", "discount_pct")
+    storage.checkpoint_dir(spark)
+    cleaner = clean_sales_session(orders)
+    try:
+        clean = clean_columns(cleaner.clean_frame())
+        publish.write_csv(clean, out)
+        return publish.read_csv(spark, out, clean.schema)
+    finally:
+        cleaner.close()
+
+
+def clean_own_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean an event log by a plan of its own, and publish it with its audit trail and quality summary."""
+    order = [F.col(c).asc_nulls_last() for c in ("ts", "user_id", "event_type", "value", "props")]
+    with Cleaner(read_table(spark, folder, "events"), order_by=order, duplicate_key="event_id") as c:
+        (c.remove_duplicates("event_id").standardise_text(["event_type"])
+          .handle_missing({"ts": "drop", "event_type": "Unknown", "value": "median"})
+          .remove_outliers("value", lower=0).add_derived_columns("ts", revenue=None))
+        with Publication(spark, published_at(spark, folder, "clean_events")) as publication:
+            publication.write("audit", c.audit_frame())
+            publication.write("quality_summary", c.summary_frame())
+            return publication.write("events", c.clean_frame())
+
+
 # -- landing checks and reconciliations ------------------------------------------
 
+def order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.order_versions(landed_orders(spark, folder))
+
 
+def recover_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of orders that cleaning would drop, because they are written in another form."""
+    return recovered_dates(keep_first(landed_orders(spark, folder), "order_id"))
 
 
 def landed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,15 +416,28 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return landing.spelling_variants(landed_orders(spark, folder, spread=True), LABEL_COLUMNS)
 
 
+def _rejected(lines: DataFrame) -> DataFrame:
+    """Lines that the recipe removes, by the statistics of a run over all of them."""
+    cleaner = clean_sales_session(lines)
+    cleaner.close()
+    return landing.rejected_lines(lines, cleaner.stats.get("fills", {}).get("revenue"), cleaner.stats["fences"]["revenue"])
+
+
 def clean_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the recipe removed, with its reason, written as a quarantine table."""
-    rows = landed_orders(spark, folder)
-    _, _, _, cleaner = clean_run(spark, folder, rows, with_audit=False)
-    fill = cleaner.stats.get("fills", {}).get("revenue")
-    fence = cleaner.stats["fences"]["revenue"]
-    path = storage.output_path(spark, "clean_sales", storage.source_key(folder), "rejects")
-    landing.rejected_lines(rows, fill, fence).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    with Publication(spark, published_at(spark, folder, "clean_sales_rejects")) as publication:
+        return publication.write("rejects", _rejected(landed_orders(spark, folder)))
+
+
+def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of both feeds per file and reason, with the sender to send them back to."""
+    classified = _scan_csv_feed(spark, folder)
+    rows = landed_orders(spark, folder).withColumn("feed", F.lit("orders"))
+    good = csv_lines.good_rows(classified).withColumnRenamed("line_no", "src_line").withColumn("feed", F.lit("orders_csv"))
+    bad = csv_lines.quarantine(classified).select(F.lit("orders_csv").alias("feed"), "src_file")
+    union = rows.unionByName(good.select(*rows.columns))
+    rejected = _rejected(union).select("feed", "src_file", "reason").unionAll(bad.select("feed", "src_file", F.lit("malformed")))
+    return landing.rejects_per_file(rejected, union.select("feed", "src_file").unionAll(bad), read_table(spark, folder, "file_arrivals"))
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,17 +447,19 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the clean orders into the published history; new ids only."""
+    """Merge the clean orders into the published history; new ids only. What an earlier merge added
+    stays as it was published."""
+    target = published_at(spark, folder, "order_history")
+    history = read_table(spark, folder, "order_history").withColumn("origin", F.lit("history"))
+    if snapshots.current(spark, target):
+        added = snapshots.read(spark, target, "orders").where("origin = 'new'")
+        history = history.unionByName(added.join(history.select("order_id"), "order_id", "left_anti"))
     clean = clean_orders(spark, folder)
-    history = read_table(spark, folder, "order_history")
-    merged = landing.upsert_history(history, clean, datetime.now())
-    path = storage.output_path(spark, "order_history", storage.source_key(folder))
-    merged.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
-    counts = out.agg(F.count_if(F.col("origin") == "new").alias("inserted")).crossJoin(
-        clean.where(F.col("order_id").isNotNull()).agg(F.count(F.lit(1)).alias("_source")))
-    (counts.select("inserted", (F.col("_source") - F.col("inserted")).alias("skipped"))
-           .write.mode("overwrite").parquet(path + "_merge_counts"))
+    with Publication(spark, target) as publication:
+        out = publication.write("orders", landing.upsert_history(history, clean, datetime.now()))
+        inserted = out.count() - history.count()
+        source = clean.where(F.col("order_id").isNotNull()).count()
+        publication.write("merge_counts", spark.createDataFrame([(inserted, source - inserted)], "inserted bigint, skipped bigint"))
     return out
 
 
@@ -337,8 +488,7 @@ def all_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    paths = publish_clean_run(spark, folder, "clean_all_feeds", all_feed_lines(spark, folder))
-    return spark.read.parquet(paths["orders"])
+    return publish_clean_run(spark, folder, "clean_all_feeds", all_feed_lines(spark, folder))["orders"]
 
 
 # -- publishing ------------------------------------------------------------------
@@ -357,20 +507,42 @@ def publish_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = storage.output_path(spark, "exports", storage.source_key(folder), "workbook")
-    written = publish.publish_sheets(spark, clean_orders(spark, folder), out)
-    return spark.createDataFrame(written, "sheet string, rows bigint")
+    with Publication(spark, published_at(spark, folder, "workbook")) as publication:
+        written = publish.write_sheets(publication, clean_orders(spark, folder))
+    return spark.createDataFrame([(sheet, df.count()) for sheet, df in written.items()], "sheet string, rows bigint")
+
+
+def run_sales_report(spark: SparkSession, folder: str, extra: dict[str, publish.Report] | None = None) -> dict[str, DataFrame]:
+    """Clean once, then publish the clean table, audit, summary and every report as one set.
+
+    ``extra`` names reports of the caller's own, each a function of the clean rows. They are written
+    beside the standard ones and stand in the manifest, which is part of the set.
+    """
+    with Publication(spark, published_at(spark, folder, "sales_report")) as publication:
+        run = write_clean_run(publication, landed_orders(spark, folder))
+        out = {"clean_sales": run["orders"], "clean_sales_audit": run["audit"], "clean_sales_quality_summary": run["quality_summary"]}
+        out |= publish.write_reports(publication, run["orders"], extra)
+        out["manifest"] = publication.write("manifest", spark.createDataFrame(
+            [(name, df.count()) for name, df in out.items()], publish.MANIFEST_SCHEMA).coalesce(1))
+    return out
 
 
 def sales_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean once, then publish the clean table, audit, summary and every report."""
-    paths = publish_clean_run(spark, folder, "sales_report")
-    clean = spark.read.parquet(paths["orders"])
-    manifest = [("clean_sales", clean.count()),
-                ("clean_sales_audit", spark.read.parquet(paths["audit"]).count()),
-                ("clean_sales_quality_summary", spark.read.parquet(paths["quality_summary"]).count())]
-    manifest += publish.publish_reports(spark, clean, storage.output_path(spark, "sales_report", storage.source_key(folder), "reports"))
-    return spark.createDataFrame(manifest, publish.MANIFEST_SCHEMA)
+    return run_sales_report(spark, folder)["manifest"]
+
+
+def custom_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The full sales report with one more: what deeper discounts bring in."""
+    return run_sales_report(spark, folder, {"discount_bands": cube.discount_bands})["discount_bands"]
+
+
+def nightly_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean both feeds, add their new orders to the published history and refresh the charted reports."""
+    with Publication(spark, published_at(spark, folder, "nightly")) as publication:
+        new = write_clean_run(publication, all_feed_lines(spark, folder))["orders"]
+        history = read_table(spark, folder, "order_history").withColumn("origin", F.lit("history"))
+        merged = publication.write("order_history", landing.upsert_history(history, new, datetime.now()))
+        return publication.write("reports", cube.charted_reports(merged))
 
 
 # -- seeded fault injection --------------------------------------------------------
@@ -435,9 +607,6 @@ def approx_top_reps(spark: SparkSession, folder: str) -> DataFrame:
 def _before_outliers(spark: SparkSession, folder: str, fills: bool = True):
     """A cleaning session stopped before its outlier step (after dedup,
     labels, dates and the date drop, plus the fills when ``fills``)."""
-    from scrubline.plans.cleaner import Cleaner
-    from scrubline.plans.recipe import CLEAN_COLUMNS
-
     lines = landed_orders(spark, folder)
     cleaner = Cleaner(lines, carry=[c for c in lines.columns if c not in CLEAN_COLUMNS])
     cleaner.remove_duplicates("order_id").standardise_text(LABEL_COLUMNS).parse_dates("date")

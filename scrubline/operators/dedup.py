@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.sources.tables import LANDING_ORDER
+from scrubline.sources.tables import LANDING_ORDER, row_order
 
 
 def _as_list(keys: str | Sequence[str] | None) -> list[str] | None:
@@ -25,25 +25,29 @@ def _as_list(keys: str | Sequence[str] | None) -> list[str] | None:
 def dedup_keep_first(
     df: DataFrame,
     keys: str | Sequence[str] | None = "order_id",
-    order_by: Sequence[str] = LANDING_ORDER,
+    order_by: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """One row per key: the row that sorts first by ``order_by``.
 
-    ``keys=None`` compares all columns other than the ordering columns.
-    Null keys are equal to each other and keep one row.
+    Without ``order_by``, the landing order decides where the table has its columns, and else the
+    order in which the rows stand in their files. ``keys=None`` compares all columns other than the
+    ordering columns. Null keys are equal to each other and keep one row. Nulls come first in the
+    order; give ``F.col(name).asc_nulls_last()`` instead of a name to have them last.
     """
+    given = df.columns
     if not order_by:
-        raise ValueError("dedup_keep_first needs order_by columns to decide which row is first")
+        df, order_by = row_order(df)
     key_cols = _as_list(keys)
     if key_cols is None:
-        key_cols = [c for c in df.columns if c not in order_by]
-    missing = [c for c in [*key_cols, *order_by] if c not in df.columns]
+        names = [c for c in order_by if isinstance(c, str)]
+        key_cols = [c for c in df.columns if c not in names]
+    missing = [c for c in [*key_cols, *order_by] if isinstance(c, str) and c not in df.columns]
     if missing:
         raise KeyError(f"columns not found: {missing}")
-    w = Window.partitionBy(*key_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    w = Window.partitionBy(*key_cols).orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by])
     return (df.withColumn("_first_rank", F.row_number().over(w))
               .where(F.col("_first_rank") == 1)
-              .drop("_first_rank"))
+              .select(*[F.col(f"`{c}`") for c in given]))
 
 
 def first_line_per_key(

@@ -20,6 +20,9 @@ OVER_CLEAN = ("revenue_by_region", "monthly_revenue", "product_mix", "status_dis
               "top_group", "display_headers", "quarterly_rep_leaderboard", "product_month_matrix",
               "region_status_crosstab", "yearly_region_growth")
 
+# Whole runs whose result follows from the clean rows.
+RUNS = ("sales_cube", "custom_report_run")
+
 
 def statement(package: str, name: str) -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text()
@@ -38,5 +41,5 @@ def with_clean(report_sql: str) -> str:
 def oracle_sql() -> dict[str, str]:
     out = {name: statement("scrubline.plans", name) for name in ("clean_sales", "clean_sales_rejects")}
     out.update({n: statement("scrubline.operators", n) for n in LANDED})
-    out.update({n: with_clean(statement("scrubline.operators", n)) for n in OVER_CLEAN})
+    out.update({n: with_clean(statement("scrubline.operators", n)) for n in (*OVER_CLEAN, *RUNS)})
     return out

@@ -10,16 +10,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from scrubline.operators import reports
 from scrubline.operators.reports import display_label
+from scrubline.snapshots import Publication
+
+Report = Callable[[DataFrame], DataFrame]
 
 # CSV settings that keep every character of a label: no trimming, quotes
-# doubled inside quoted fields, nulls as empty fields.
+# doubled inside quoted fields, nulls as empty fields, empty text as "".
 CSV_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "dateFormat": "yyyy-MM-dd",
+    "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
 }
+# What the reader takes an empty field for before it becomes null. No text holds it, so "" stays text.
+_NO_VALUE = "\x00"
 
 # Reports of one cleaning run, by output name.
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+REPORTS: dict[str, Report] = {
     "revenue_by_region": reports.revenue_by_region,
     "monthly_revenue": reports.monthly_revenue,
     "product_mix": reports.product_mix,
@@ -32,7 +37,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 # Workbook sheets published as tables, and the report behind each.
-SHEETS: dict[str, Callable[[DataFrame], DataFrame]] = {
+SHEETS: dict[str, Report] = {
     "Cleaned Data": lambda clean: clean,
     "Regional Summary": reports.regional_totals,
     "Product Performance": reports.product_performance,
@@ -44,11 +49,11 @@ MANIFEST_SCHEMA = StructType([StructField("output", StringType(), False),
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, nullValue=_NO_VALUE, emptyValue="", multiLine="true").schema(schema).csv(path)
 
 
 def with_labels(df: DataFrame) -> DataFrame:
@@ -60,28 +65,16 @@ def folder_name(sheet: str) -> str:
     return sheet.lower().replace(" ", "_")
 
 
-def publish_reports(spark: SparkSession, clean: DataFrame, out: str,
-                    extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None
-                    ) -> list[tuple[str, int]]:
-    """Write every report of ``clean`` below ``out``, replacing earlier output.
+def write_reports(publication: Publication, clean: DataFrame, extra: dict[str, Report] | None = None) -> dict[str, DataFrame]:
+    """Write every report of ``clean``, and those that the caller adds, and return them as written."""
+    taken = sorted(set(REPORTS) & set(extra or {}))
+    if taken:
+        raise ValueError(f"these reports have standard names: {taken}")
+    return {name: publication.write(name, build(clean)) for name, build in {**REPORTS, **(extra or {})}.items()}
 
-    Returns (name, rows) per report, counted from the written tables.
-    """
-    written = []
-    for name, build in {**REPORTS, **(extra or {})}.items():
-        path = f"{out}/{name}"
-        build(clean).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
-    return written
-
-
-def publish_sheets(spark: SparkSession, clean: DataFrame, out: str) -> list[tuple[str, int]]:
-    written = []
-    for sheet, build in SHEETS.items():
-        path = f"{out}/{folder_name(sheet)}"
-        with_labels(build(clean)).write.mode("overwrite").parquet(path)
-        written.append((sheet, spark.read.parquet(path).count()))
-    return written
+
+def write_sheets(publication: Publication, clean: DataFrame) -> dict[str, DataFrame]:
+    return {sheet: publication.write(folder_name(sheet), with_labels(build(clean))) for sheet, build in SHEETS.items()}
 
 
 def publish_partitioned(clean: DataFrame, path: str) -> None:

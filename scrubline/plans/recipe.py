@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from scrubline.plans.cleaner import Cleaner
-from scrubline.sources.tables import LANDING_ORDER
+from scrubline.plans.cleaner import AuditRecord, Cleaner
 
 LABEL_COLUMNS = ("region", "product", "status", "sales_rep")
 
@@ -27,29 +28,43 @@ CLEAN_COLUMNS = (
 )
 
 
-def prepare(cleaner: Cleaner) -> Cleaner:
+@dataclass(frozen=True)
+class Plan:
+    """Choices of a cleaning run: how missing values are handled, and which revenue counts as an
+    outlier. A bound that is None comes from the quartiles."""
+
+    missing: dict[str, Any] = field(default_factory=lambda: dict(MISSING_PLAN))
+    drop_outliers: bool = True
+    lower: float | None = None
+    upper: float | None = None
+
+
+def prepare(cleaner: Cleaner, plan: Plan = Plan()) -> Cleaner:
     """Steps 1 to 4: dedup, standardise labels, parse dates, drop and fill."""
     return (cleaner.remove_duplicates("order_id")
                    .standardise_text(LABEL_COLUMNS)
                    .parse_dates("date")
-                   .handle_missing(MISSING_PLAN))
+                   .handle_missing(plan.missing))
 
 
-def finish(cleaner: Cleaner) -> Cleaner:
+def finish(cleaner: Cleaner, plan: Plan = Plan()) -> Cleaner:
     """Steps 5 to 7: revenue outliers, quantity to int64, derived columns."""
-    return (cleaner.remove_outliers("revenue")
-                   .enforce_types({"quantity": "int64"})
-                   .add_derived_columns())
+    if plan.drop_outliers:
+        cleaner.remove_outliers("revenue", plan.lower, plan.upper)
+    return cleaner.enforce_types({"quantity": "int64"}).add_derived_columns()
 
 
-def clean_sales_session(lines: DataFrame, order_by: Sequence[str] = LANDING_ORDER) -> Cleaner:
+def clean_sales_session(lines: DataFrame, order_by: Sequence[str] | None = None, plan: Plan = Plan(),
+                        on_record: Callable[[AuditRecord], None] | None = None) -> Cleaner:
     """Run the whole recipe over landed order lines; the caller closes the session."""
     carry = [c for c in lines.columns if c not in CLEAN_COLUMNS]
-    cleaner = Cleaner(lines, order_by=order_by, carry=carry)
+    cleaner = None
     try:
-        finish(prepare(cleaner))
-    except Exception:
-        cleaner.close()
+        cleaner = Cleaner(lines, order_by=order_by, carry=carry, on_record=on_record)
+        finish(prepare(cleaner, plan), plan)
+    except BaseException:
+        if cleaner:
+            cleaner.close()
         raise
     return cleaner
 

@@ -9,7 +9,9 @@ with a quote). Lines are classified as good, bad (with a reason) or skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER = "order_id,date,region,product,sales_rep,quantity,revenue,status,discount_%,customer_rating"
@@ -27,6 +29,25 @@ FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,"][^,]*+|)'
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a line is empty or holds only spaces and tabs."""
+    return text.rlike(r"^[ \t]*\z")
+
+
+def is_well_formed(text: Column) -> Column:
+    return text.rlike(LINE_GRAMMAR)
+
+
+def split_fields(text: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The fields of a line as an array of texts, without their quotes; null tokens become null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    # A quoted field loses its outer quotes and has doubled quotes undone.
+    unquoted = F.transform(fields, lambda f: F.when(
+        f.startswith('"'),
+        F.regexp_replace(F.regexp_replace(f, r'^"|"\z', ""), '""', '"')).otherwise(f))
+    return F.transform(unquoted, lambda f: F.when(~f.isin(*null_tokens), f)) if null_tokens else unquoted
+
+
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every line with ``kind`` (good, bad, skipped), ``reason`` and its fields.
 
@@ -34,16 +55,9 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     the ten order fields as text (null tokens mapped to null).
     """
     text = F.col(line)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-    # A quoted field loses its outer quotes and has doubled quotes undone.
-    unquoted = F.transform(fields, lambda f: F.when(
-        f.startswith('"'),
-        F.regexp_replace(F.regexp_replace(f, r'^"|"\z', ""), '""', '"')).otherwise(f))
-    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
-    mapped = F.transform(unquoted, lambda f: F.when(~F.array_contains(tokens, f), f))
     staged = lines.select("src_file", "line_no", "loaded_at", text.alias("line"),
-                          text.rlike(LINE_GRAMMAR).alias("_well_formed"),
-                          mapped.alias("_fields"))
+                          is_well_formed(text).alias("_well_formed"),
+                          split_fields(text).alias("_fields"))
     n_fields = F.size("_fields")
     values = {name: F.when(n_fields == 10, F.col("_fields")[i]) for i, name in enumerate(FIELD_NAMES)}
     staged = staged.withColumns(values)
@@ -51,7 +65,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     for name in NUMERIC_FIELDS:
         v = F.col(name)
         bad_number = bad_number | (v.isNotNull() & ~v.rlike(PLAIN_DECIMAL))
-    skipped = (F.col("line") == "") | (F.col("line") == HEADER)
+    skipped = is_blank(F.col("line")) | (F.col("line") == HEADER)
     reason = (F.when(skipped, F.lit(None))
                .when(~F.col("_well_formed"), "unclosed_quote")
                .when(n_fields != 10, "field_count")

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 
 from scrubline.operators.landing import distinct_lines
 
+
 def _logged(spark: SparkSession, log_dir: str) -> DataFrame:
     """Files landed so far, with the number of their commit."""
     try:
@@ -28,6 +29,12 @@ def _logged(spark: SparkSession, log_dir: str) -> DataFrame:
         return spark.createDataFrame([], "src_file string, commit int")
 
 
+def _of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Rows of the given files, or of all others. Lines without a file name are one file."""
+    names = files.select(F.col("src_file").alias("_named"))
+    return rows.join(names, F.col("src_file").eqNullSafe(F.col("_named")), how)
+
+
 def resume_load(spark: SparkSession, rows: DataFrame, load_runs: DataFrame, target: str,
                 buckets: int = 8, stop_after: int | None = None) -> DataFrame:
     """Finish the load into ``target`` and return the landed table.
@@ -42,12 +49,12 @@ def resume_load(spark: SparkSession, rows: DataFrame, load_runs: DataFrame, targ
     last = logged.agg(F.max("commit")).first()[0]
     commit = 0 if last is None else int(last) + 1
     # A fixed list of commits: what this run logs must not change what it reads.
-    todo = distinct_lines(rows).join(logged.where(F.col("commit") < commit).select("src_file"), "src_file", "left_anti")
+    todo = _of_files(distinct_lines(rows), logged.where(F.col("commit") < commit), "left_anti")
     if last is not None and todo.isEmpty():
         return spark.read.parquet(lines_dir).select(*rows.columns, "loaded_by")
     bucket = F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
-    pending = todo.join(done, "src_file", "left_anti")
-    plan = [(todo.join(done, "src_file", "left_semi"), "earlier")]
+    pending = _of_files(todo, done, "left_anti")
+    plan = [(_of_files(todo, done, "left_semi"), "earlier")]
     plan += [(pending.where(bucket == b), "resumed") for b in range(buckets)]
     for part, how in plan[:stop_after]:
         out = part.select(*rows.columns, F.lit(how).alias("loaded_by"))

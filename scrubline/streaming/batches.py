@@ -29,11 +29,13 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema) -> Da
         return spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema, batch_id: int | None = None) -> DataFrame:
+    """Rows of all batches, or of one (empty before the first write)."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return (rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)).drop("batch_id")
 
 
 def run_available(query) -> None:

@@ -5,6 +5,8 @@ import time
 
 from pyspark.sql import functions as F
 
+from scrubline import snapshots
+from scrubline.operators.dedup import dedup_keep_first
 from scrubline.streaming import arrivals, orders
 from scrubline.streaming.batches import run_available
 
@@ -38,24 +40,36 @@ def staged_stream(spark, tmp_path):
 
 def test_stream_keeps_first_lines_and_month_totals(spark, tmp_path):
     stream = staged_stream(spark, tmp_path)
-    out = tmp_path / "out"
-    q = orders.start_landing_dedup(stream, str(out / "first"), str(out / "ckpt"),
-                                   clean_sink=str(out / "clean"), month_sink=str(out / "months"))
-    run_available(q)
-    first = spark.read.parquet(str(out / "first"))
+    sink, months = str(tmp_path / "first"), str(tmp_path / "months")
+    run_available(orders.start_landing_dedup(stream, sink, str(tmp_path / "ckpt"), month_sink=months))
+    first = orders.first_lines(spark, sink, stream.schema)
     got = sorted((r["order_id"] or "", r["src_file"], r["src_line"]) for r in first.collect())
     assert got == [("", "f1", 4), ("A", "f1", 2), ("B", "f1", 5), ("C", "f2", 4)]
-    clean = {r["order_id"]: r for r in spark.read.parquet(str(out / "clean")).collect()}
+    clean = {r["order_id"]: r for r in orders.clean_lines(first).collect()}
     assert set(clean) == {None, "A", "C"}
     assert (clean["A"]["region"], clean["A"]["month"], clean["A"]["net_revenue"]) == ("South", "January", 50.0)
     assert clean["C"]["net_revenue"] == 20.0
-    months = {r["month"]: (r["orders"], r["net_revenue"])
-              for r in orders.monthly_trend_result(spark, str(out / "months")).collect()}
-    assert months == {"2024-01": (1, 60.0), "2023-12": (1, 20.0)}
-
-    again = orders.start_landing_dedup(staged_again(spark, tmp_path), str(out / "first"), str(out / "ckpt"))
-    run_available(again)
-    assert spark.read.parquet(str(out / "first")).count() == 4
+    assert {tuple(r) for r in snapshots.read(spark, months, "months").collect()} == {("2024-01", 1, 60.0), ("2023-12", 1, 20.0)}
+
+    run_available(orders.start_landing_dedup(staged_again(spark, tmp_path), sink, str(tmp_path / "ckpt"), month_sink=months))
+    assert orders.first_lines(spark, sink, stream.schema).count() == 4
+
+
+def test_a_load_split_over_batches_gives_the_first_of_the_whole(spark, tmp_path):
+    def line(order, name, number, loaded):
+        return (order, "2024-01-05", "N", "p", "r", 1.0, float(number), "s", 0.0, 1.0, name, number, loaded)
+
+    batches = [[line("A", "f2", 9, T1), line("B", "f2", 8, T1)], [line("A", "f1", 2, T1), line(None, "f1", 3, T1)], [line("B", "f3", 1, T2), line("D", "f3", 5, T2)],
+               [line("D", "f3", 4, T2), line("A", "f0", 1, T2)], [line("B", "f4", 1, T2)]]
+    rows, sink = [], str(tmp_path / "first")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / f"c{i}"))
+        rows += batch
+        run_available(orders.start_landing_dedup(staged_again(spark, tmp_path), sink, str(tmp_path / "ckpt")))
+        table = spark.createDataFrame(rows, SCHEMA)
+        assert sorted(map(repr, orders.first_lines(spark, sink, table.schema).collect())) == sorted(map(repr, dedup_keep_first(table, "order_id").collect()))
+    settled = spark.read.parquet(sink)
+    assert {r.order_id for r in settled.collect()} == {None, "A", "B"} and settled.count() == 3
 
 
 def staged_again(spark, tmp_path):

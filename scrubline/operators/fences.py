@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.numeric import is_missing
 from scrubline.operators.outliers import iqr_fence, inside_fence
+from scrubline.operators.stats import group_quantiles
 
 
 def fences_by_group(df: DataFrame, group: str, column: str, k: float = 1.5) -> DataFrame:
     """Interpolated quartiles, fence and outside count per non-null group.
 
-    Spark's exact ``percentile`` keeps, per group, a map of distinct values
-    to counts and merges partial maps from every task; its memory follows
-    the distinct values of one group, not its rows. The fence joins back to
-    the rows on the group key (one row per group).
+    The fence joins back to the rows on the group key (one row per group).
     """
     c = F.col(column)
     rows = df.where(F.col(group).isNotNull())
-    per = (rows.groupBy(group)
-               .agg(F.percentile(F.when(~is_missing(c), c), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-                    F.count(F.lit(1)).alias("rows")))
-    fences = per.select(group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"), "rows")
+    quartiles = group_quantiles(rows.where(~is_missing(c)).select(F.col(group).alias("group"), c.cast("double").alias("v")), [0.25, 0.75])
+    fences = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).join(quartiles, F.col(group) == F.col("group"), "left").select(
+        group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), "rows")
     iqr = F.col("q3") - F.col("q1")
     fences = fences.withColumns({"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr})
     outside = (rows.join(fences.select(group, "lower", "upper"), group)

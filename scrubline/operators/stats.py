@@ -131,6 +131,54 @@ def exact_median(df: DataFrame, column: str, n: int | None = None) -> tuple[floa
     return (found[lo] + found[hi]) / 2.0, n
 
 
+def group_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles of every group: ``group``, ``n``, and ``q``, an array by probability.
+
+    ``values`` has the columns group (not null) and v (not missing), and is read three times. A sketch
+    gives each group a bracket around every wanted rank. One pass counts what lies below and inside
+    it. Then only the distinct values inside the brackets are ranked, so neither a large group nor
+    one with many values is held in one buffer.
+    """
+    places, margin = range(len(probs)), 3.0 / accuracy
+    edges = [min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)]
+    brackets = values.groupBy("group").agg(F.percentile_approx("v", edges, accuracy).alias("edge")).select(F.col("group").alias("_group"), "edge")
+    v, edge = F.col("v"), F.col("edge")
+    within = values.join(brackets, F.col("group") == F.col("_group"))
+    low, high = (lambda i: edge[2 * i]), (lambda i: edge[2 * i + 1])
+    # A rank can lie one place beside its bracket, so the next values on both sides are kept too.
+    counts = within.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.struct(
+        F.count_if(v < low(i)).alias("below"), F.max(F.when(v < low(i), v)).alias("before"), F.min(F.when(v > high(i), v)).alias("after"))
+        for i in places]).alias("around"))
+    inside = (within.select("group", "v", F.explode(F.filter(F.array(*[F.when(v.between(low(i), high(i)), F.lit(i)) for i in places]),
+                                                            lambda i: i.isNotNull())).alias("place"))
+                    .groupBy("group", "place", "v").agg(F.count(F.lit(1)).alias("c")))
+    upto = F.sum("c").over(Window.partitionBy("group", "place").orderBy("v"))
+    spot = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("place") + 1) * (F.col("n") - 1)
+    ranked = (inside.select("group", "place", "v", "c", upto.alias("upto")).join(counts, "group")
+                    .withColumns({"_at": spot, "_around": F.element_at("around", F.col("place") + 1)}))
+    first = F.floor("_at")
+    second = F.least(first + 1, F.col("n") - 1)
+    end = F.col("_around.below") + F.col("upto")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((end - F.col("c") <= rank) & (rank < end), v))
+
+    found = ranked.groupBy("group", "place").agg(
+        F.first("n").alias("n"), F.first(F.col("_at") - first).alias("t"),
+        F.coalesce(value_at(first), F.first("_around.before")).alias("a"), F.coalesce(value_at(second), F.first("_around.after")).alias("b"))
+    a, b, t = F.col("a"), F.col("b"), F.col("t")
+    value = F.when(t >= 0.5, b - (b - a) * (1.0 - t)).otherwise(a + (b - a) * t)
+    by_place = F.array_sort(F.collect_list(F.struct("place", value.alias("value"))))
+    return found.groupBy("group").agg(F.first("n").alias("n"), F.transform(by_place, lambda x: x["value"]).alias("q"))
+
+
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Exact medians of several columns, found together; columns without values are left out."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("group"), F.col(c).cast("double").alias("v")) for c in columns]))
+    values = df.select(cells.alias("cell")).select("cell.*").where(~is_missing(F.col("v")))
+    return {r["group"]: r["q"][0] for r in group_quantiles(values, [0.5]).collect()}
+
+
 def commonest(df: DataFrame, column: str):
     """Most frequent non-null value; the smallest value wins a tie.
 

@@ -210,7 +210,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_count(landed_orders(spark, folder), ["order_id"])
+    return quality.duplicate_count(landed_orders(spark, folder), ["order_id"], landing.LINE_KEY)
 
 
 def text_change_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -646,10 +646,15 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the published history; score the first landed line of each order."""
-    model = models.train_cancellation(_history(spark, folder))
-    orders = standardise_labels(keep_first(landed_orders(spark, folder), "order_id"), LABEL_COLUMNS)
-    scored = models.score_cancellation(model, orders.where(F.col("order_id").isNotNull()))
-    return scored.select("order_id", "region", "product", "sales_rep",
-                         F.round("cancel_probability", 6).alias("cancel_probability"),
-                         (F.col("prediction") == 1.0).alias("predicted_cancelled"))
+    """Learn from the published history which orders end cancelled, and score every landed order.
+
+    The scores are published with the model's quality on orders that it has not seen.
+    """
+    terms = read_table(spark, folder, "order_terms")
+    model, model_quality = models.train_cancellation(_history(spark, folder), terms)
+    orders = keep_first(landed_orders(spark, folder), "order_id").where(F.col("order_id").isNotNull()).select("order_id")
+    scored = models.score_cancellation(model, models.cancellation_features(orders, terms))
+    with Publication(spark, published_at(spark, folder, "cancellation_risk")) as publication:
+        publication.write("quality", model_quality)
+        return publication.write("scores", scored.select(
+            "order_id", *models.CATEGORICAL, *models.NUMERIC, "cancel_probability", (F.col("prediction") == 1.0).alias("predicted_cancelled")))

@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.draws import choice, draw_bits, uniform
+from scrubline import storage
+from scrubline.functions.draws import choice, draw_bits, draw_hash, uniform
 from scrubline.operators.stats import order_statistics
 
-DONOR_BUCKETS = 1024
-
-
 def pick_exactly(df: DataFrame, k: int, seed: int, tag: str, keys: Sequence[str]) -> Column:
     """Boolean column true for exactly ``k`` rows chosen by the seed.
 
@@ -88,35 +86,31 @@ def inject_label_noise(df: DataFrame, seed: int, columns: Sequence[str],
     return df.withColumns(updates)
 
 
-def donor_values(df: DataFrame, seed: int, columns: Sequence[str], keys: Sequence[str],
-                 buckets: int = DONOR_BUCKETS) -> DataFrame:
-    """A table of at most ``buckets`` rows holding one drawn value per column.
+def donor_values(df: DataFrame, seed: int, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """All values of ``columns``, numbered by ``_index`` from 0 in a seeded order, so that any row can be drawn.
 
-    Each row of ``df`` falls into a seeded bucket; per bucket and column the
-    row with the smallest seeded draw donates its value. The table's size is
-    bounded by ``buckets`` whatever the input size, so it can be numbered in
-    one task and broadcast. ``_idx`` numbers the donor rows from 0.
+    Rows are sorted by their draw over many tasks. A row's number is its place in its partition plus
+    the rows of all partitions before; only those counts come to the driver.
     """
-    bucket = choice(seed, "donor-bucket", keys, buckets)
-    picks = [F.min_by(F.col(c), draw_bits(seed, f"donor:{c}", keys)).alias(c) for c in columns]
-    grouped = df.groupBy(bucket.alias("_bucket")).agg(*picks)
-    return grouped.withColumn("_idx", (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int"))
+    storage.checkpoint_dir(df.sparkSession)
+    place, part = F.monotonically_increasing_id(), F.spark_partition_id()
+    ordered = df.orderBy(draw_bits(seed, "donor", keys), *keys).select(*columns, place.alias("_place"), part.alias("_part")).checkpoint()
+    before, total = [], 0
+    for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"), F.min("_place").alias("first")).orderBy("_part").collect():
+        before.append((r["_part"], total - r["first"]))
+        total += r["rows"]
+    offsets = df.sparkSession.createDataFrame(before, "_part int, _offset bigint")
+    return ordered.join(offsets, "_part").withColumn("_index", F.col("_place") + F.col("_offset")).drop("_place", "_part", "_offset")
 
 
 def redraw(copies: DataFrame, donors: DataFrame, seed: int, columns: Sequence[str],
            keys: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` of each copy with the values of a seeded donor row.
-
-    The donor table is bounded (``DONOR_BUCKETS`` rows), so it is computed
-    once, brought to the driver and broadcast from there.
-    """
-    spark = copies.sparkSession
-    donors = spark.createDataFrame(donors.collect(), donors.schema)
-    m = donors.count()
+    """Replace each of ``columns`` in each copy with the value of a seeded donor row of its own."""
+    n = donors.count()
     out = copies
     for c in columns:
-        want = choice(seed, f"redraw:{c}", keys, max(m, 1))
-        d = F.broadcast(donors.select(F.col("_idx").alias(f"_b_{c}"), F.col(c).alias(f"_v_{c}")))
+        want = F.pmod(draw_hash(seed, f"redraw:{c}", keys), F.lit(max(n, 1)))
+        d = donors.select(F.col("_index").alias(f"_b_{c}"), F.col(c).alias(f"_v_{c}"))
         out = (out.withColumn(f"_want_{c}", want).join(d, F.col(f"_want_{c}") == F.col(f"_b_{c}"), "left")
                   .withColumn(c, F.col(f"_v_{c}")).drop(f"_want_{c}", f"_b_{c}", f"_v_{c}"))
     return out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.dates import month_key
 from scrubline.functions.numeric import exact_sum, is_missing, r2
+from scrubline.functions.text import standardise_label, strip_unicode
 
 
 def fit_linear_by_group(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
@@ -92,42 +93,51 @@ def forecast_monthly(clean: DataFrame, group: str = "region", horizon: int = 3)
     ).orderBy(group, "month")
 
 
-CATEGORICAL = ("region", "product", "sales_rep")
-NUMERIC = ("quantity", "revenue", "discount_pct", "customer_rating")
+CATEGORICAL = ("channel", "payment_method", "backorder", "has_terms")
+NUMERIC = ("promised_days", "cancelled_share")
+HASHED_FEATURES = 1 << 12
 
 
-def cancellation_pipeline():
-    """Index and one-hot the labels, impute numbers with training means,
-    then a regularised logistic regression on 'Cancelled'."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                        outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    imp = Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_num" for c in NUMERIC])
-    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_num" for c in NUMERIC],
-                          outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*idx, ohe, imp, vec, lr])
-
-
-def model_frame(df: DataFrame) -> DataFrame:
-    """Features as the model expects them: doubles with NaN as null, labels as text."""
-    cols = [F.col(c).cast("string").alias(c) for c in CATEGORICAL]
-    nums = [F.when(~is_missing(F.col(c)), F.col(c).cast("double")).alias(c) for c in NUMERIC]
-    extra = [c for c in df.columns if c not in CATEGORICAL and c not in NUMERIC]
-    return df.select(*extra, *cols, *nums)
+def cancellation_features(orders: DataFrame, terms: DataFrame) -> DataFrame:
+    """Orders with what was known about them when they were placed.
 
+    A customer's share of cancelled orders is drawn towards one in five where there were few. Orders
+    without terms keep typical values, and ``has_terms`` tells them apart.
+    """
+    known = terms.select(F.col("order_id").alias("_terms_of"), "channel", "payment_method", "promised_days", "backorder", "earlier_orders", "earlier_cancelled")
+    # Landed ids can be padded or in lower case.
+    joined = orders.join(known, F.upper(strip_unicode("order_id")) == F.col("_terms_of"), "left")
+    share = (F.col("earlier_cancelled") + 0.4) / (F.col("earlier_orders") + 2)
+    return joined.select(*[F.col(c) for c in orders.columns], *[F.coalesce(standardise_label(c), F.lit("?")).alias(c) for c in ("channel", "payment_method")],
+                         F.coalesce(F.col("backorder").cast("string"), F.lit("?")).alias("backorder"), F.col("_terms_of").isNotNull().cast("string").alias("has_terms"),
+                         F.coalesce(F.col("promised_days"), F.lit(7)).cast("double").alias("promised_days"), F.coalesce(share, F.lit(0.2)).alias("cancelled_share"))
 
-def train_cancellation(history: DataFrame):
-    data = model_frame(history).withColumn("label", (F.col("status") == "Cancelled").cast("double"))
-    return cancellation_pipeline().fit(data)
 
+def train_cancellation(history: DataFrame, terms: DataFrame):
+    """A logistic regression on which orders end cancelled, and its quality on every fifth order,
+    which it does not learn from: one row with orders, area under the ROC curve, and log loss.
 
-def score_cancellation(model, orders: DataFrame) -> DataFrame:
+    Orders that are neither completed nor cancelled have not ended, so they teach nothing. Labels
+    are hashed into features, so their number does not matter.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import FeatureHasher
+
+    ended = cancellation_features(history.where(F.col("status").isin("Completed", "Cancelled")).select("order_id", "status"), terms)
+    data = ended.withColumn("label", (F.col("status") == "Cancelled").cast("double"))
+    unseen = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMERIC], outputCol="features", numFeatures=HASHED_FEATURES)
+    model = Pipeline(stages=[hasher, LogisticRegression(regParam=0.001, maxIter=50)]).fit(data.where(~unseen))
+    tested = score_cancellation(model, data.where(unseen))
+    p = F.least(F.greatest("cancel_probability", F.lit(1e-9)), F.lit(1 - 1e-9))
+    loss = F.avg(-F.when(F.col("label") == 1, F.ln(p)).otherwise(F.ln(1 - p)))
+    area = BinaryClassificationEvaluator().evaluate(tested)
+    return model, tested.agg(F.count(F.lit(1)).alias("orders"), F.lit(area).alias("area_under_roc"), loss.alias("log_loss"))
+
+
+def score_cancellation(model, features: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(model_frame(orders))
-    return scored.withColumn("cancel_probability", vector_to_array("probability")[1])
+    return model.transform(features).withColumn("cancel_probability", vector_to_array("probability")[1])

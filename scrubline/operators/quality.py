@@ -40,15 +40,16 @@ def null_profile(df: DataFrame) -> DataFrame:
                         F.lit(len(cols)).alias("columns")))
 
 
-def duplicate_count(df: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+def duplicate_count(df: DataFrame, keys: Sequence[str] = ("order_id",), line: Sequence[str] | None = None) -> DataFrame:
     """Rows, distinct keys (null is one value), duplicates and exact repeats.
 
-    Distinct counts over a struct keep the null key as a value. Each distinct
+    ``line`` names columns that are equal only in copies of one row; without it, whole rows are
+    compared. Distinct counts over a struct keep the null key as a value. Each distinct
     aggregate combines on the map side, so a hot key costs one row per task.
     """
     return (df.agg(F.count(F.lit(1)).alias("rows"),
                    F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
-                   F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
+                   F.count_distinct(F.struct(*(line or df.columns))).alias("distinct_rows"))
               .select("rows", "distinct_keys",
                       (F.col("rows") - F.col("distinct_keys")).alias("duplicates"),
                       (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats")))

@@ -11,7 +11,6 @@ accuracy, so a trillion values need three or four passes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,26 +93,10 @@ def order_statistics(values: DataFrame, n: int, ranks: Sequence[int],
     return out
 
 
-def _lerp(a: float, b: float, t: float) -> float:
-    """Linear interpolation as NumPy computes it for quantiles."""
-    d = b - a
-    return b - d * (1.0 - t) if t >= 0.5 else a + d * t
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    values: DataFrame | None = None) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> tuple[list[float | None], int]:
     """Linearly interpolated quantiles (position p*(n-1)) and the value count."""
-    values = values if values is not None else numeric_values(df, column)
-    n = values.count()
-    if n == 0:
-        return [None] * len(probs), 0
-    spots = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        spots.append((lo, min(lo + 1, n - 1), pos - lo))
-    found = order_statistics(values, n, [r for lo, hi, _ in spots for r in (lo, hi)])
-    return [_lerp(found[lo], found[hi], t) for lo, hi, t in spots], n
+    found = group_quantiles(numeric_values(df, column).select(F.lit(0).alias("group"), "v"), probs).first()
+    return (found["q"], found["n"]) if found else ([None] * len(probs), 0)
 
 
 def exact_median(df: DataFrame, column: str, n: int | None = None) -> tuple[float | None, int]:
@@ -132,7 +115,8 @@ def exact_median(df: DataFrame, column: str, n: int | None = None) -> tuple[floa
 
 
 def group_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Exact interpolated quantiles of every group: ``group``, ``n``, and ``q``, an array by probability.
+    """Exact interpolated quantiles of every group: ``group``, ``n``, and by probability the arrays
+    ``q`` and ``neighbours``, the two values that each lies between.
 
     ``values`` has the columns group (not null) and v (not missing), and is read three times. A sketch
     gives each group a bracket around every wanted rank. One pass counts what lies below and inside
@@ -168,15 +152,18 @@ def group_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int = S
         F.coalesce(value_at(first), F.first("_around.before")).alias("a"), F.coalesce(value_at(second), F.first("_around.after")).alias("b"))
     a, b, t = F.col("a"), F.col("b"), F.col("t")
     value = F.when(t >= 0.5, b - (b - a) * (1.0 - t)).otherwise(a + (b - a) * t)
-    by_place = F.array_sort(F.collect_list(F.struct("place", value.alias("value"))))
-    return found.groupBy("group").agg(F.first("n").alias("n"), F.transform(by_place, lambda x: x["value"]).alias("q"))
+    by_place = F.array_sort(F.collect_list(F.struct("place", value.alias("value"), "a", "b")))
+    return found.groupBy("group").agg(F.first("n").alias("n"), by_place.alias("found")).select(
+        "group", "n", F.col("found.value").alias("q"), F.transform("found", lambda x: F.struct(x["a"].alias("a"), x["b"].alias("b"))).alias("neighbours"))
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Exact medians of several columns, found together; columns without values are left out."""
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("group"), F.col(c).cast("double").alias("v")) for c in columns]))
     values = df.select(cells.alias("cell")).select("cell.*").where(~is_missing(F.col("v")))
-    return {r["group"]: r["q"][0] for r in group_quantiles(values, [0.5]).collect()}
+    # Half of the sum, as the mean of two middle values is rounded.
+    return {r["group"]: (r["neighbours"][0]["a"] + r["neighbours"][0]["b"]) / 2.0 if r["n"] % 2 == 0 else r["q"][0]
+            for r in group_quantiles(values, [0.5]).collect()}
 
 
 def commonest(df: DataFrame, column: str):

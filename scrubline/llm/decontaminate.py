@@ -255,7 +255,7 @@ def mark_phrases(docs: DataFrame, phrases: DataFrame, *, text: str = "text", ite
     """Add ``phrase_words`` (the text's words), ``phrase_spans`` and ``phrase_items`` to every row.
 
     A span is a run of words that lie in an occurrence of any window of ``size`` words of a
-    phrase, with its place in words and in bytes. Items are the distinct phrases, as text.
+    phrase, with its place in words and in bytes. Items are the distinct ids of the phrases found, as text.
     Null and empty texts have none. Phrases without id or words match nothing. Columns of these
     names are replaced; all others pass through.
     """
@@ -271,7 +271,8 @@ def mark_phrases(docs: DataFrame, phrases: DataFrame, *, text: str = "text", ite
         out = out.mapInArrow(_marker(block, text), f"{more}, {_FOUND}").withColumns({
             "phrase_spans": _merged(F.concat("phrase_spans", "_spans")),
             "phrase_items": F.array_union("phrase_items", "_items")}).drop("_words", "_spans", "_items")
-    return out
+    # Several phrases can be of one item.
+    return out.withColumn("phrase_items", F.array_distinct("phrase_items"))
 
 
 def cut_phrases(docs: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:

@@ -27,6 +27,8 @@ SHARD_BYTES = 8 << 20
 _END, _START = np.uint64(0x5EED00000000E11D), np.uint64(0x5EED000000057A27)
 #: Buckets of how often a word occurs, and steps of the ratio between the two estimates.
 BUCKETS, STEPS = 48, 1024
+#: Stands for a missing id in packed rows.
+_NO_ID = np.iinfo(np.int64).min
 _SHARD = "ids binary, held binary, at binary, vocabulary binary, codes binary"
 
 
@@ -43,7 +45,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in found]))])
             tokens = np.insert(words, at[1:], _END)
             vocabulary, codes = np.unique(tokens, return_inverse=True)
-            yield _row(ids=rows.column("id").to_numpy(), held=rows.column("held").to_numpy(zero_copy_only=False),
+            yield _row(ids=rows.column("id").fill_null(_NO_ID).to_numpy(), held=rows.column("held").to_numpy(zero_copy_only=False),
                        at=at + np.arange(len(at)), vocabulary=vocabulary, codes=codes.astype(np.int32))
 
 
@@ -166,7 +168,7 @@ def _score(tokens: int, distinct: int, texts: int, weights: np.ndarray):
                 mixed = trust * pair / np.maximum(before, 1) + (1 - trust) * single
                 sums = [np.add.reduceat(x, at[:-1]) for x in (word > 0, np.log10(single), np.log10(mixed))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(held), pa.array(np.diff(at)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(ids), tokens)), *map(pa.array, sums[1:])],
+                    [pa.array(ids, mask=ids == _NO_ID), pa.array(held), pa.array(np.diff(at)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(ids), tokens)), *map(pa.array, sums[1:])],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return score
@@ -178,7 +180,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     Returns key, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score and
     score. Words end at white space, A-Z count as a-z, and each text has one end token more. Both
     scores are log10 probabilities: of the words alone, one added to each count, and of the model.
-    Null and empty texts are an end token. Keys are whole numbers.
+    Null and empty texts are an end token. Keys are whole numbers; they can repeat or be null.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm import packed
+from scrubline.llm.rows import ROW, number_rows
 
 
 class Template(NamedTuple):
@@ -143,7 +144,7 @@ def find_spans(docs: DataFrame, key: str, text: str, templates: Sequence[Templat
 def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per text: its words, the places of the base phrases, and the labels of all templates.
 
-    Keys must not repeat. ``score`` is the best cover of a template, 0 where none was found.
+    Keys are whole numbers that can repeat or be null; each row has its own result. ``score`` is the best cover of a template, 0 where none was found.
     Null and empty texts have no words and no labels. Other columns are not used.
     """
     templates = [*BASE_PHRASES, *PHRASES, *NOTICES]
@@ -154,12 +155,13 @@ def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
-    return find_spans(docs, key, text, templates).groupBy(key).agg(
+    rows = number_rows(docs.select(key, text), key, text).select(F.struct(ROW, key).alias(ROW), text)
+    return find_spans(rows, ROW, text, templates).groupBy(ROW).agg(
         F.max("n_words").alias("n_words"), F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("first_word"))).alias("first_word"),
         F.max(F.when(base, F.col("first_word"))).alias("last_word"),
         joined(F.when(base, label)).alias("base_labels"), joined(label).alias("labels"),
-        F.coalesce(F.max("cover"), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max("cover"), F.lit(0.0)).alias("score")).select(F.col(ROW)[key].alias(key), "*").drop(ROW)
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

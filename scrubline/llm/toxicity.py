@@ -102,7 +102,7 @@ def _logistic(starts: np.ndarray, places: np.ndarray, ratios: np.ndarray, toxic:
     little more than the places is in memory.
     """
     n, bias = len(toxic), len(ratios)
-    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(places), _PART)), n))
+    cuts = np.unique([0, *np.searchsorted(starts, np.arange(0, len(places), _PART)), n])
     counts, scale = np.diff(starts), np.append(ratios, 1.0)
     weight, mean, square = np.zeros((3, bias + 1))
     weight[bias] = np.log((toxic.sum() + 1) / (n - toxic.sum() + 1))

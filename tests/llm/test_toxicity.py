@@ -55,3 +55,8 @@ def test_counts_do_not_depend_on_how_rows_are_spread(spark):
     df = made_up(spark, 200)
     models = [toxicity.fit(df.repartition(n), df) for n in (1, 7)]
     assert (models[0].places == models[1].places).all()
+
+
+def test_labels_of_one_kind_leave_their_share_as_the_score(spark):
+    df = spark.createDataFrame([(i, f"text {i}", 0) for i in range(3)], "doc_id long, text string, toxic int")
+    assert all(r.toxicity < 0.3 for r in toxicity.score(df, toxicity.fit(df, df)).collect())

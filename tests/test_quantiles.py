@@ -1,7 +1,6 @@
 """Quantiles by group and several columns at once against NumPy."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from scrubline.operators.fences import fences_by_group
 from scrubline.operators.stats import column_medians, group_quantiles

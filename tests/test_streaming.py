@@ -3,8 +3,6 @@
 import datetime
 import time
 
-from pyspark.sql import functions as F
-
 from scrubline import snapshots
 from scrubline.operators.dedup import dedup_keep_first
 from scrubline.streaming import arrivals, orders

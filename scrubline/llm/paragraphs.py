@@ -1,14 +1,15 @@
 """Find paragraphs that repeat across texts, nearly word for word, by MinHash banding.
 
-Paragraphs are compared at two levels: whole lines with whole lines, and the pieces of lines with
-other pieces, so that a passage is also found inside a longer line. A piece ends with a sentence.
-Where a sentence is long, it also ends at words picked by their hash and that of their neighbours:
-a passage is then cut alike wherever it stands.
-
-The set of word shingles of each paragraph gives ``BANDS`` keys of ``ROWS`` minima each; two sets
+A paragraph is a line. Its set of word shingles gives ``BANDS`` keys of ``ROWS`` minima each; two sets
 that overlap by 0.8 share a key with a chance of 0.999. Keys are packed and exchanged first, and only
-paragraphs that collide go on: they are compared exactly, and their links form clusters. All but
-the first paragraph of a cluster are repeats. Those that stand together make a passage.
+lines that collide go on: they are compared exactly, and their links form clusters.
+
+Lines are also cut into pieces of some ten words, so that a passage is found inside a longer line. A
+piece ends at a word picked by its hash and those of its neighbours, with the ends of sentences
+first: a passage is then cut alike wherever it stands. Pieces with equal sets form clusters; in so
+short ones a changed word always changes too much, but leaves the pieces around it equal.
+
+All but the first of a cluster are repeats. Those that stand together make a passage.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ PERCENT = 80
 BANDS, ROWS = 10, 3
 #: A passage of fewer repeated words, such as a heading, is counted but stays in its text.
 PASSAGE_WORDS = 20
-#: A sentence of more words is cut further, at words whose hash is the least of so many on each side.
-LONG_SENTENCE, NEIGHBOURS = 32, 4
+#: A piece ends at a word that goes before so many on each side.
+NEIGHBOURS = 4
 #: A key that over one in so many rows hold is joined by broadcast: there are at most so many.
 OFTEN = 1000
 #: Band keys that a task gathers before it sends them, and parts of the texts (of 2 MB) behind one exchange.
@@ -53,22 +54,22 @@ class Paragraphs(NamedTuple):
     node: np.ndarray
 
 
-def _piece_begins(words: np.ndarray, begins: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
+def _piece_begins(words: np.ndarray, lines: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
     """Flags the words that begin a piece, given those that begin a line."""
-    begins = begins.copy()
-    begins[1:] |= np.isin(last_bytes[:-1], np.frombuffer(b".!?", np.uint8))
-    sentence = np.cumsum(begins)
-    cut = np.bincount(sentence)[sentence] > LONG_SENTENCE
+    inside = ~np.isin(last_bytes, np.frombuffer(b".!?", np.uint8))
+    order = words >> np.uint64(1) | inside.astype(np.uint64) << np.uint64(63)
+    line, last = np.cumsum(lines), np.ones(len(words), bool)
     for n in range(1, NEIGHBOURS + 1):
-        together = sentence[n:] == sentence[:-n]
-        cut[n:] &= ~together | (words[n:] < words[:-n])
-        cut[:-n] &= ~together | (words[:-n] < words[n:])
-    begins[1:] |= cut[:-1]
+        apart = line[n:] != line[:-n]
+        last[n:] &= apart | (order[n:] < order[:-n])
+        last[:-n] &= apart | (order[:-n] < order[n:])
+    begins = lines.copy()
+    begins[1:] |= last[:-1]
     return begins
 
 
-def split_paragraphs(rows: pa.RecordBatch, k: int) -> Iterator[Paragraphs]:
-    """The lines of the texts, then their pieces. Hashes of the two levels never agree."""
+def split_paragraphs(rows: pa.RecordBatch, k: int, pieces: bool = False) -> Iterator[Paragraphs]:
+    """The lines of the texts, then their pieces if wanted. Hashes of the two levels never agree."""
     data, offsets = packed.text_bytes(rows.column("text"))
     starts, ends, by_text = packed.find_words(data, offsets, packed.NOT_SPACE)
     if not len(starts):
@@ -76,8 +77,8 @@ def split_paragraphs(rows: pa.RecordBatch, k: int) -> Iterator[Paragraphs]:
     text = np.repeat(np.arange(len(rows)), np.diff(by_text))
     line = np.cumsum(data == 0x0A)[starts]
     lines = np.concatenate([[True], (line[1:] != line[:-1]) | (text[1:] != text[:-1])])
-    words = packed.span_hash(packed.prefix_hash(packed.lower(data)), starts, ends)
-    for level, begins in enumerate((lines, _piece_begins(words, lines, data[ends - 1]))):
+    words = packed.span_hash(packed.prefix_hash(packed.lower(data)), starts, ends) if pieces else None
+    for level, begins in enumerate([lines, _piece_begins(words, lines, data[ends - 1])] if pieces else [lines]):
         first = np.flatnonzero(begins)
         at = np.append(starts[first], len(data)).astype(np.int64)
         cut = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data))])
@@ -92,7 +93,7 @@ def band_keys(found: Paragraphs, percent: int) -> tuple[np.ndarray, np.ndarray]:
     size = np.diff(found.at)
     one = np.unique(found.node, return_index=True)[1]
     one = one[size[one] * 100 >= (size[one] + 1) * percent]
-    keys = np.full((BANDS, len(size)), found.level, np.uint64)
+    keys = np.zeros((BANDS, len(size)), np.uint64)
     for i in range(BANDS * ROWS):
         minima = np.minimum.reduceat((found.shingles ^ packed.mix(np.array([i + 1], np.uint64))) * np.uint64(0x9E3779B97F4A7C15), found.at[:-1])
         keys[i // ROWS] = packed.mix(keys[i // ROWS] * np.uint64(3) + minima + np.uint64(i))
@@ -103,7 +104,7 @@ def _describe(k: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in packed.row_blocks(batch):
-                for p in split_paragraphs(rows, k):
+                for p in split_paragraphs(rows, k, pieces=True):
                     yield pa.RecordBatch.from_arrays(
                         [rows.column(ROW).take(pa.array(p.text)), pa.array(p.first), pa.array(p.n_words), pa.array(np.full(len(p.text), p.level == 0)),
                          pa.array(np.diff(p.at)), pa.array(p.node.view(np.int64))],
@@ -113,7 +114,7 @@ def _describe(k: int):
 
 
 def _sets(k: int):
-    """The sets of those paragraphs that a text is asked for."""
+    """The sets of those lines that a text is asked for."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in packed.row_blocks(batch):
@@ -217,7 +218,7 @@ def _numbered(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def repeated_paragraphs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                         percent: int = PERCENT) -> DataFrame:
-    """Paragraphs that are nearly alike: key, first_word (from 0), n_words, whole_line, cluster, removed.
+    """Lines that are nearly alike and pieces that are alike: key, first_word (from 0), n_words, whole_line, cluster, removed.
 
     ``whole_line`` tells lines from pieces of lines, which have clusters of their own. ``removed`` is
     false for the first of a cluster, by key and place. Words end at white space, and A-Z count as

@@ -1,5 +1,4 @@
 import random
-import re
 
 import pyarrow as pa
 
@@ -10,8 +9,15 @@ def _say(rng, n):
     return [rng.choice("abcdefgh") + rng.choice("stuvwxyz") for _ in range(n)]
 
 
-def _all_pairs(units):
-    """Groups of word lists whose sets of five-word runs overlap by 0.8, by plain comparison."""
+def _cuts(texts, whole_line=False):
+    """The first words of the lines or pieces of each text."""
+    rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    found = [p for p in paragraphs.split_paragraphs(rows, 5, pieces=True) if (p.level == 0) == whole_line]
+    return [[int(a) for p in found for a in p.first[p.text == i]] for i in range(len(texts))]
+
+
+def _all_pairs(units, percent):
+    """Groups of word lists whose sets of five-word runs overlap enough, by plain comparison."""
     sets = {k: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for k, w in units.items()}
     root = {k: k for k in sets}
 
@@ -20,14 +26,14 @@ def _all_pairs(units):
 
     for a in sets:
         for b in sets:
-            if a < b and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+            if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     heads = {k: find(k) for k in sets}
     return {k: h != k for k, h in heads.items() if list(heads.values()).count(h) > 1}
 
 
-def test_repeated_lines_and_sentences_agree_with_all_pairs(spark):
+def test_repeated_lines_and_pieces_agree_with_all_pairs(spark):
     rng = random.Random(9)
     shared = [_say(rng, 28) for _ in range(4)]
     texts = [None, "", "\n\n", " \n", "short line\nshort line", "a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "z y x w v u t", "z y x w v u"]
@@ -38,16 +44,16 @@ def test_repeated_lines_and_sentences_agree_with_all_pairs(spark):
         texts.append("\n".join([" ".join(_say(rng, 20)) + ". " + " ".join(copy) + ".", " ".join(copy), "heading"][:: rng.choice([1, -1])]))
     df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, cluster string")
     rows = paragraphs.repeated_paragraphs(df.repartition(5)).collect()
-    for whole_line, cut in ((True, r"\n"), (False, r"\n|(?<=[.]) ")):
+    for whole_line, percent in ((True, 80), (False, 100)):
         units = {}
         for i, t in enumerate(texts):
-            place = 0
-            for unit in re.split(cut, t or ""):
-                if unit.split():
-                    units[i, place] = unit.split()
-                place += len(unit.split())
+            words = (t or "").split()
+            first = _cuts([t], whole_line)[0]
+            units |= {(i, a): words[a:b] for a, b in zip(first, [*first[1:], len(words)])}
+            if whole_line:
+                assert [len(units[i, a]) for a in first] == [len(x.split()) for x in (t or "").split("\n") if x.split()]
         got = {(r.doc_id, r.first_word): r.removed for r in rows if r.whole_line == whole_line}
-        assert got == _all_pairs(units)
+        assert got == _all_pairs(units, percent)
     assert paragraphs.repeated_paragraphs(df.limit(0)).count() == 0
 
 
@@ -73,10 +79,5 @@ def test_passages_are_found_inside_lines(spark):
 def test_cuts_depend_on_the_line_alone():
     rng = random.Random(2)
     texts = [" ".join(_say(rng, n)) for n in (200, 33, 1, 90)]
-
-    def cuts(column):
-        *_, pieces = paragraphs.split_paragraphs(pa.RecordBatch.from_arrays([pa.array(column)], names=["text"]), 5)
-        return [pieces.first[pieces.text == i].tolist() for i in range(len(column))]
-
-    assert cuts(texts) == [cuts([t])[0] for t in texts]
-    assert max(map(len, cuts(texts))) > 10
+    assert _cuts(texts) == [_cuts([t])[0] for t in texts]
+    assert max(map(len, _cuts(texts))) > 10

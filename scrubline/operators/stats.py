@@ -20,6 +20,8 @@ from scrubline.functions.numeric import is_missing
 
 SMALL_BRACKET = 200_000
 SKETCH_ACCURACY = 10_000
+GROUP_ACCURACY = 2_000
+SMALL_GROUP = 20_000
 
 
 def numeric_values(df: DataFrame, column: str | Column) -> DataFrame:
@@ -114,42 +116,39 @@ def exact_median(df: DataFrame, column: str, n: int | None = None) -> tuple[floa
     return (found[lo] + found[hi]) / 2.0, n
 
 
-def group_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def group_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int = GROUP_ACCURACY, small: int = SMALL_GROUP) -> DataFrame:
     """Exact interpolated quantiles of every group: ``group``, ``n``, and by probability the arrays
     ``q`` and ``neighbours``, the two values that each lies between.
 
-    ``values`` has the columns group (not null) and v (not missing), and is read three times. A sketch
-    gives each group a bracket around every wanted rank. One pass counts what lies below and inside
-    it. Then only the distinct values inside the brackets are ranked, so neither a large group nor
-    one with many values is held in one buffer.
+    ``values`` has the columns group (not null) and v (not missing), and is read twice. A sketch gives
+    each group of more than ``small`` rows a bracket around every wanted rank; such groups are few
+    beside the rows, so their brackets are sent to all tasks and the rows stay where they are. Values
+    beside a bracket are only counted. Those inside it, and all those of small groups, are ranked. So
+    neither a large group nor one with many values is held in one task.
     """
     places, margin = range(len(probs)), 3.0 / accuracy
     edges = [min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)]
-    brackets = values.groupBy("group").agg(F.percentile_approx("v", edges, accuracy).alias("edge")).select(F.col("group").alias("_group"), "edge")
+    brackets = (values.groupBy("group").agg(F.count(F.lit(1)).alias("_rows"), F.percentile_approx("v", edges, accuracy).alias("edge"))
+                      .where(F.col("_rows") > small).select(F.col("group").alias("_group"), "edge"))
     v, edge = F.col("v"), F.col("edge")
-    within = values.join(brackets, F.col("group") == F.col("_group"))
-    low, high = (lambda i: edge[2 * i]), (lambda i: edge[2 * i + 1])
-    # A rank can lie one place beside its bracket, so the next values on both sides are kept too.
-    counts = within.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.struct(
-        F.count_if(v < low(i)).alias("below"), F.max(F.when(v < low(i), v)).alias("before"), F.min(F.when(v > high(i), v)).alias("after"))
-        for i in places]).alias("around"))
-    inside = (within.select("group", "v", F.explode(F.filter(F.array(*[F.when(v.between(low(i), high(i)), F.lit(i)) for i in places]),
-                                                            lambda i: i.isNotNull())).alias("place"))
-                    .groupBy("group", "place", "v").agg(F.count(F.lit(1)).alias("c")))
-    upto = F.sum("c").over(Window.partitionBy("group", "place").orderBy("v"))
-    spot = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("place") + 1) * (F.col("n") - 1)
-    ranked = (inside.select("group", "place", "v", "c", upto.alias("upto")).join(counts, "group")
-                    .withColumns({"_at": spot, "_around": F.element_at("around", F.col("place") + 1)}))
-    first = F.floor("_at")
+    # -1 below the bracket, 1 above it, 0 inside or without one.
+    sides = [F.when(v < edge[2 * i], -1).when(v > edge[2 * i + 1], 1).otherwise(0) for i in places]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), side.alias("side")) for i, side in enumerate(sides)]))
+    counted = (values.join(F.broadcast(brackets), F.col("group") == F.col("_group"), "left").select("group", "v", cells.alias("cell"))
+                     .groupBy("group", "cell.place", "cell.side", F.when(F.col("cell.side") == 0, v).alias("inside"))
+                     .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lowest"), F.max("v").alias("highest")))
+    of_place = Window.partitionBy("group", "place")
+    ranked = counted.withColumns({"upto": F.sum("c").over(of_place.orderBy("side", "inside")), "n": F.sum("c").over(of_place)})
+    at = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("place") + 1) * (F.col("n") - 1)
+    first = F.floor(at)
     second = F.least(first + 1, F.col("n") - 1)
-    end = F.col("_around.below") + F.col("upto")
+    # A rank can lie one place beside its bracket, where the nearest value is known too.
+    value = F.when(F.col("side") > 0, F.col("lowest")).otherwise(F.col("highest"))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((end - F.col("c") <= rank) & (rank < end), v))
+        return F.max(F.when((F.col("upto") - F.col("c") <= rank) & (rank < F.col("upto")), value))
 
-    found = ranked.groupBy("group", "place").agg(
-        F.first("n").alias("n"), F.first(F.col("_at") - first).alias("t"),
-        F.coalesce(value_at(first), F.first("_around.before")).alias("a"), F.coalesce(value_at(second), F.first("_around.after")).alias("b"))
+    found = ranked.groupBy("group", "place").agg(F.first("n").alias("n"), F.first(at - first).alias("t"), value_at(first).alias("a"), value_at(second).alias("b"))
     a, b, t = F.col("a"), F.col("b"), F.col("t")
     value = F.when(t >= 0.5, b - (b - a) * (1.0 - t)).otherwise(a + (b - a) * t)
     by_place = F.array_sort(F.collect_list(F.struct("place", value.alias("value"), "a", "b")))

@@ -130,6 +130,8 @@ def train_cancellation(history: DataFrame, terms: DataFrame):
     unseen = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
     hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMERIC], outputCol="features", numFeatures=HASHED_FEATURES)
     model = Pipeline(stages=[hasher, LogisticRegression(regParam=0.001, maxIter=50)]).fit(data.where(~unseen))
+    # The summary of the training holds the session, which cannot always be sent to tasks with the model.
+    model.stages[-1]._java_obj.setSummary(history.sparkSession._jvm.scala.Option.empty())
     tested = score_cancellation(model, data.where(unseen))
     p = F.least(F.greatest("cancel_probability", F.lit(1e-9)), F.lit(1 - 1e-9))
     loss = F.avg(-F.when(F.col("label") == 1, F.ln(p)).otherwise(F.ln(1 - p)))

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from scrubline import jobs, snapshots
@@ -62,6 +63,18 @@ def test_risk_follows_what_cancels_orders(spark):
     assert risk["Cash"] > 0.7 > 0.2 > risk["Card"]
 
 
+def test_risk_can_be_learned_after_a_table_was_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("id").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up orders, every third one cancelled.
+    history = spark.createDataFrame([(f"O{i}", "Completed" if i % 3 else "Cancelled") for i in range(90)], "order_id string, status string")
+    terms = spark.createDataFrame([(f"O{i}", "Store" if i % 3 else "Phone", "Card", 5, False, 0, 0) for i in range(90)],
+                                  "order_id string, channel string, payment_method string, promised_days long, backorder boolean, earlier_orders long, earlier_cancelled long")
+    _, quality = models.train_cancellation(history, terms)
+    assert quality.first()["area_under_roc"] == 1.0
+
+
 def test_forecast_goes_on_along_the_trend(spark):
     rows = [("N", dt.date(2024, m, 3), 100.0 * m) for m in range(1, 13)] + [("S", dt.date(2024, 12, 1), 7.0)]
     out = models.forecast_monthly(spark.createDataFrame(rows, "region string, date date, net_revenue double"), horizon=2).collect()

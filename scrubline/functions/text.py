@@ -20,8 +20,9 @@ STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # An uncased character other than the space (digit, punctuation, other white space, ...).
 UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ])"
 
-# Words of ASCII letters with spaces between them, as most labels are.
-PLAIN_WORDS = r"^[A-Za-z]++(?: ++[A-Za-z]++)*+\z"
+# Words of letters that have case, with spaces between them, as most labels are.
+CASED = r"[A-Za-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]++"
+PLAIN_WORDS = rf"^{CASED}(?: ++{CASED})*+\z"
 
 
 def strip_unicode(c: Column | str) -> Column:
@@ -46,7 +47,7 @@ def title_case(c: Column | str) -> Column:
 def standardise_label(c: Column | str) -> Column:
     """Strip, title-case, then turn the text ``None`` into null.
 
-    Plain words have nothing to strip or to split, so one match replaces three.
+    Plain words have nothing but spaces to strip and nothing to split, so one match replaces three.
     """
-    text = col(c).cast("string")
+    text = F.trim(col(c).cast("string"))
     return F.nullif(F.when(text.rlike(PLAIN_WORDS), F.initcap(text)).otherwise(title_case(strip_unicode(text))), F.lit("None"))

@@ -39,9 +39,11 @@ class Plan:
     upper: float | None = None
 
 
-def prepare(cleaner: Cleaner, plan: Plan = Plan()) -> Cleaner:
-    """Steps 1 to 4: dedup, standardise labels, parse dates, drop and fill."""
+def prepare(cleaner: Cleaner, plan: Plan = Plan(), keep: Sequence[str] = ()) -> Cleaner:
+    """Steps 1 to 4: dedup, standardise labels, parse dates, drop and fill. Of the carried columns,
+    which tell what line is first, only those in ``keep`` are still there afterwards."""
     return (cleaner.remove_duplicates("order_id")
+                   .forget([c for c in cleaner.carry if c not in keep])
                    .standardise_text(LABEL_COLUMNS)
                    .parse_dates("date")
                    .handle_missing(plan.missing))
@@ -55,13 +57,14 @@ def finish(cleaner: Cleaner, plan: Plan = Plan()) -> Cleaner:
 
 
 def clean_sales_session(lines: DataFrame, order_by: Sequence[str] | None = None, plan: Plan = Plan(),
-                        on_record: Callable[[AuditRecord], None] | None = None) -> Cleaner:
-    """Run the whole recipe over landed order lines; the caller closes the session."""
+                        on_record: Callable[[AuditRecord], None] | None = None, keep: Sequence[str] = ()) -> Cleaner:
+    """Run the whole recipe over landed order lines; the caller closes the session. ``keep`` names
+    landing columns that its rows shall have besides the clean ones."""
     carry = [c for c in lines.columns if c not in CLEAN_COLUMNS]
     cleaner = None
     try:
         cleaner = Cleaner(lines, order_by=order_by, carry=carry, on_record=on_record)
-        finish(prepare(cleaner, plan), plan)
+        finish(prepare(cleaner, plan, keep), plan)
     except BaseException:
         if cleaner:
             cleaner.close()

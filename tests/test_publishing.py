@@ -111,6 +111,18 @@ def test_a_chained_session_counts_duplicates_of_its_input(spark):
         assert c.handle_missing({"x": "drop"}).remove_duplicates("order_id").summary()["original_duplicates"] == 1
 
 
+def test_a_session_holds_no_rows_in_memory_and_records_steps_in_order(spark):
+    held = spark.sparkContext._jsc.sc().getPersistentRDDs
+    df = spark.createDataFrame([("a", 1, "x  y", "2024-01-02"), ("a", 2, "Z", "2024-01-02"), ("b", 3, "None", "soon"), ("c", 4, " ÅSA b-c ", None)],
+                               "order_id string, at int, name string, date string")
+    before, steps = held().size(), []
+    with Cleaner(df, order_by=["at"], on_record=lambda r: steps.append((r.step, r.rows_affected))) as c:
+        c.remove_duplicates("order_id").standardise_text(["name"]).parse_dates("date").handle_missing({"date": "drop", "name": "Unknown"})
+        assert held().size() == before
+        assert [(r.order_id, r.name, str(r.date)) for r in c.clean_frame().collect()] == [("a", "X  Y", "2024-01-02")]
+    assert steps == [("init", 0), ("duplicates", 1), ("standardise_text", 3), ("parse_dates", 1), ("missing", 2)]
+
+
 def test_dates_are_read_in_the_first_form_that_fits(spark):
     forms = ("YYYY-MM-DD HH:MM:SS", "MM/DD/YYYY", "DD/MM/YYYY", "YYYY-M-D")
     cases = {"2024-02-29 23:59:59": (forms[0], "2024-02-29"), "2024-02-29 24:00:00": (None, None), "2023-02-29 00:00:00": (None, None), "03/04/2024": (forms[1], "2024-03-04"),

@@ -7,24 +7,30 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline import storage
 from scrubline.functions.numeric import is_missing
 from scrubline.operators.outliers import iqr_fence, inside_fence
 from scrubline.operators.stats import group_quantiles
 
+FEW_GROUPS = 100_000
+
 
 def fences_by_group(df: DataFrame, group: str, column: str, k: float = 1.5) -> DataFrame:
     """Interpolated quartiles, fence and outside count per non-null group.
 
-    The fence joins back to the rows on the group key (one row per group).
+    The fence joins back to the rows on the group key (one row per group). Unless there are very many
+    groups, their fences are sent to all tasks and the rows stay where they are.
     """
+    storage.checkpoint_dir(df.sparkSession)
     c = F.col(column)
     rows = df.where(F.col(group).isNotNull())
     quartiles = group_quantiles(rows.where(~is_missing(c)).select(F.col(group).alias("group"), c.cast("double").alias("v")), [0.25, 0.75])
     fences = rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).join(quartiles, F.col(group) == F.col("group"), "left").select(
         group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), "rows")
     iqr = F.col("q3") - F.col("q1")
-    fences = fences.withColumns({"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr})
-    outside = (rows.join(fences.select(group, "lower", "upper"), group)
+    fences = fences.withColumns({"lower": F.col("q1") - F.lit(k) * iqr, "upper": F.col("q3") + F.lit(k) * iqr}).checkpoint()
+    bounds = fences.select(group, "lower", "upper")
+    outside = (rows.join(F.broadcast(bounds) if fences.count() <= FEW_GROUPS else bounds, group)
                    .groupBy(group)
                    .agg(F.count_if(~is_missing(c) & ((c < F.col("lower")) | (c > F.col("upper")))).alias("outside")))
     return (fences.join(outside, group, "left")

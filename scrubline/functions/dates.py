@@ -21,7 +21,7 @@ def parse_iso_date(c: Column | str) -> Column:
     """
     c = col(c)
     ok = c.rlike(ISO_DATE) & ~c.startswith("0000")
-    return F.when(ok, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(ok, c.try_cast("date"))
 
 
 # Parts of a date form, and the text that each stands for. MM after HH are minutes.

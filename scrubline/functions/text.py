@@ -17,13 +17,17 @@ from scrubline.functions.numeric import col
 # Leading or trailing Unicode white space, plus U+001C..U+001F.
 STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
-# An uncased character other than the space (digit, punctuation, other white space, ...).
-UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ])"
+# An uncased character other than the space (digit, punctuation, other white space, ...). A-Z and a-z
+# stand first because looking up the class of a character takes longer.
+UNCASED = r"([^A-Za-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ])"
 
 # Words of letters that have case, with spaces between them, as most labels are.
 CASED = r"[A-Za-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]++"
 PLAIN_WORDS = rf"^{CASED}(?: ++{CASED})*+\z"
 
+# Printable ASCII text in which each run of letters is a capital followed by small letters.
+TITLED = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@\[-`{-~]++)*+\z"
+
 
 def strip_unicode(c: Column | str) -> Column:
     return F.regexp_replace(col(c), STRIP_PATTERN, "")
@@ -47,7 +51,9 @@ def title_case(c: Column | str) -> Column:
 def standardise_label(c: Column | str) -> Column:
     """Strip, title-case, then turn the text ``None`` into null.
 
-    Plain words have nothing but spaces to strip and nothing to split, so one match replaces three.
+    A label that is right already stays as it is. Plain words have nothing but spaces to strip and
+    nothing to split, so one match replaces three.
     """
     text = F.trim(col(c).cast("string"))
-    return F.nullif(F.when(text.rlike(PLAIN_WORDS), F.initcap(text)).otherwise(title_case(strip_unicode(text))), F.lit("None"))
+    label = F.when(text.rlike(TITLED), text).when(text.rlike(PLAIN_WORDS), F.initcap(text)).otherwise(title_case(strip_unicode(text)))
+    return F.nullif(label, F.lit("None"))

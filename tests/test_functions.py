@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from scrubline.functions.dates import parse_iso_date
 from scrubline.functions.numeric import r2
 from scrubline.functions.text import standardise_label
@@ -23,6 +25,17 @@ def test_standardise_label_matches_python_title(spark):
     assert got == [v.strip().title() for v in samples]
 
 
+def test_labels_with_nothing_to_change_keep_their_text(spark):
+    from scrubline.functions.text import TITLED
+
+    right = ["North", "Wi-Fi Kit", "Emrik O'Fenwick", "4K Monitor (2)", "A B", "X1Y2", ""]
+    wrong = ["NOrth", "wi-Fi", "Wi-fi", "AB", "x", "O'neil", "Åkerlund", "North\t", "North\n"]
+    df = spark.createDataFrame([(v,) for v in [*right, *wrong]], "s string")
+    rows = df.select("s", standardise_label("s").alias("label"), F.col("s").rlike(TITLED).alias("titled")).collect()
+    assert [r["s"] for r in rows if r["titled"]] == right
+    assert [r["label"] for r in rows] == [v.strip().title() for v in [*right, *wrong]]
+
+
 def test_half_even_rounding_on_binary_value(spark):
     df = spark.createDataFrame([(1.015,), (0.545,), (0.125,), (8.345,), (-0.001,)], "x double")
     assert [r[0] for r in df.select(r2("x")).collect()] == [1.01, 0.55, 0.12, 8.35, 0.0]

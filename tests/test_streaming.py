@@ -100,3 +100,12 @@ def test_arrivals_monitor_flags_repeats_across_batches(spark, tmp_path):
     rows = [tuple(r) for r in arrivals.hourly_counts(spark, str(tmp_path / "facts")).collect()]
     assert rows == [(datetime.datetime(2024, 1, 1, 9, 0), 2, 2, 10, 0),
                     (datetime.datetime(2024, 1, 1, 10, 0), 1, 1, 12, 1)]
+
+
+def test_the_first_lines_of_all_orders_are_kept_on_disk_between_batches(spark, tmp_path):
+    from scrubline.streaming.batches import ON_DISK, STATE_STORE
+
+    before = spark.conf.get(STATE_STORE, "")
+    run_available(orders.start_landing_dedup(staged_stream(spark, tmp_path), str(tmp_path / "first"), str(tmp_path / "ckpt")))
+    assert ON_DISK in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, "") == before

@@ -11,6 +11,7 @@ from scrubline.operators.casting import enforce_types
 from scrubline.operators.dedup import dedup_keep_first, mark_first_lines
 from scrubline.operators.outliers import iqr_fence, remove_outliers
 from scrubline.operators.stats import exact_median, exact_quantiles, order_statistics
+from scrubline.plans.cleaner import Cleaner
 
 
 def rows(df, *cols):
@@ -181,3 +182,15 @@ def test_format_measures_rounds_half_even(spark):
 
 def test_display_headers_labels():
     assert reports.display_label("avg_order_value") == "Avg Order Value"
+
+
+def test_missing_cells_are_counted_in_one_pass(spark, monkeypatch):
+    df = spark.createDataFrame([(1, None, None, 1.0), (2, "x", None, None), (3, "x", "y", None), (4, None, "y", None)],
+                               "id int, a string, b string, v double")
+    with Cleaner(df, order_by=["id"], duplicate_key="id") as cleaner:
+        passes, agg = [], type(df).agg
+        monkeypatch.setattr(type(df), "agg", lambda self, *counts: passes.append(counts) or agg(self, *counts))
+        cleaner.remove_duplicates("id").handle_missing({"a": "drop", "b": "drop", "v": 0.5})
+        assert len(passes) == 1
+        assert [r.rows_affected for r in cleaner.audit if r.step == "missing"] == [2, 1, 1]
+        assert [tuple(r) for r in cleaner.clean_frame().collect()] == [(3, "x", "y", 0.5)]

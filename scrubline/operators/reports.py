@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import month_key
-from scrubline.functions.numeric import (MONEY, exact_avg, exact_avg_r2,
-                                         exact_sum, exact_sum_r2, money, r1, r2)
+from scrubline.functions.numeric import (MONEY, exact_avg_r2, exact_sum,
+                                         exact_sum_r2, money, r1, r2)
 
 
 def _money_total(c: str) -> Column:
@@ -162,16 +162,25 @@ def top_reps(df: DataFrame, k: int = 8) -> DataFrame:
 
 
 def kpis(df: DataFrame) -> DataFrame:
-    """Headline figures over all clean rows, unrounded."""
-    totals = df.agg(exact_sum("net_revenue").alias("total_net_revenue"),
-                    F.count(F.lit(1)).alias("orders"),
-                    exact_avg("net_revenue").alias("avg_net_revenue"),
-                    exact_avg("customer_rating").alias("avg_rating"))
-    region = top_value(df, "region").select(F.col("top_value").alias("top_region"))
-    product = top_value(df, "product").select(F.col("top_value").alias("top_product"))
-    return (totals.join(F.broadcast(region), how="left").join(F.broadcast(product), how="left")
-                  .select("total_net_revenue", "orders", "avg_net_revenue", "top_region",
-                          "top_product", "avg_rating"))
+    """Headline figures over all clean rows, unrounded.
+
+    The rows are read once. All figures come from their sums per region and product, which are exact.
+    """
+    net, rating = money("net_revenue"), money("customer_rating")
+    cells = df.groupBy("region", "product").agg(F.count(F.lit(1)).alias("orders"), F.sum(net).alias("net"), F.count(net).alias("net_count"),
+                                                F.sum(rating).alias("rating"), F.count(rating).alias("rating_count"))
+    zero = F.lit(0).cast(MONEY)
+    cells = cells.withColumns({f"{dim}_net": F.coalesce(F.sum("net").over(Window.partitionBy(dim)), zero) for dim in ("region", "product")})
+
+    def mean(total: str) -> Column:
+        return F.try_divide(F.sum(total).cast("double"), F.sum(f"{total}_count").cast("double"))
+
+    def top(dim: str) -> Column:
+        return F.min_by(dim, F.when(F.col(dim).isNotNull(), F.struct((-F.col(f"{dim}_net")).alias("neg"), F.col(dim))))
+
+    return cells.agg(F.coalesce(F.sum("net"), zero).cast("double").alias("total_net_revenue"),
+                     F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"), mean("net").alias("avg_net_revenue"),
+                     top("region").alias("top_region"), top("product").alias("top_product"), mean("rating").alias("avg_rating"))
 
 
 def _grouped_money(x: Column, places: int) -> Column:

@@ -15,6 +15,7 @@ def test_headline_figures(spark):
     df = spark.createDataFrame(rows, "region string, product string, net_revenue double, customer_rating double")
     assert tuple(reports.kpis(df).first()) == (65.5, 4, 65.5 / 3, "S", "a", 8 / 3)
     assert tuple(reports.kpis(df.limit(0)).first()) == (0.0, 0, None, None, None, None)
+    assert reports.kpis(df)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1  # the rows are read once
 
 
 def test_workbook_tables_are_labelled_and_counted(spark, sf_small):
